@@ -153,7 +153,7 @@ def amenities_by_neighbourhood(assigned: DataFrame) -> DataFrame:
     """
     items = assigned.select("neighbourhood",
                             F.explode_outer(amenity_set("amenities")).alias("item"))
-    distinct_items = items.groupBy("neighbourhood", "item").agg()
+    distinct_items = items.distinct()
     return (distinct_items.groupBy("neighbourhood")
             .agg(F.array_sort(F.collect_list("item")).alias("amenities")))
 
