@@ -41,14 +41,18 @@ def host_income(listings: DataFrame, calendar: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("price") * F.col("nights")).cast("double").alias("income")))
 
 
-def top_per_group(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
+def top_per_group(df: DataFrame, group: list[str], order: list, k: int,
+                  rank: str | None = None) -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` (ties broken by ``order``).
 
     ``row_number() <= k`` lets Spark keep only ``k`` rows per group in each
     task before the shuffle, so a large group reaches one task as a few rows.
+    With ``rank`` the row number (from 1) is kept under that name.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    name = rank or "_rank"
+    out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+    return out if rank else out.drop(name)
 
 
 def top_hosts_by_income(listings: DataFrame, calendar: DataFrame, k: int = 3) -> DataFrame:
