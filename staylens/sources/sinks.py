@@ -15,8 +15,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
                     mode: str = "overwrite") -> None:
     """Delimited text with a header line, replacing earlier output by default."""
     out = df.coalesce(1) if single_file else df
+    # Whitespace is data (a description may be a single space), so it is not trimmed.
     (out.write.mode(mode).option("header", "true").option("sep", sep)
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

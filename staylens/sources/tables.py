@@ -48,8 +48,10 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None,
 
     Text is read with a header, ``"`` as both quote and escape character (so
     doubled quotes inside a quoted field are unescaped) and ``multiLine`` on,
-    because descriptions and comments hold newlines. A multi-line text file is
-    read by one task, so large inputs should arrive as many files or as Parquet.
+    because descriptions and comments hold newlines. As everywhere in Spark's
+    text readers, an empty field (quoted or not) reads as null. A multi-line
+    text file is read by one task, so large inputs should arrive as many files
+    or as Parquet.
     """
     if not _is_text(path, fmt):
         return spark.read.parquet(path)
