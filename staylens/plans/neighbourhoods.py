@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import spatial
 from staylens.plans.market import PRICE_SQL
+from staylens.plans.recommend import haversine_sql
 from staylens.sources import RentalTables
 
 
@@ -149,3 +150,19 @@ FROM (SELECT *, CASE json_extract_string(geometry, '$.type')
     END AS polygons FROM neighbourhoods)
 """
 
+
+NEIGHBOURHOOD_LABEL_KNN_SQL = f"""
+WITH pos AS (SELECT id, latitude, longitude FROM listings
+             WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+t AS (SELECT p.id AS tid, min(b.neighbourhood) AS label, any_value(p.latitude) AS tlat,
+        any_value(p.longitude) AS tlon
+      FROM neighbourhood_labels b JOIN pos p ON b.id = p.id
+      WHERE b.neighbourhood IS NOT NULL GROUP BY p.id),
+d AS (SELECT q.id, t.tid, t.label,
+        {haversine_sql('q.latitude', 'q.longitude', 't.tlat', 't.tlon')} AS dist
+      FROM pos q JOIN t ON q.id <> t.tid),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY dist, tid) AS rn
+                        FROM d) WHERE rn = 1)
+SELECT pos.id, best.label AS predicted_neighbourhood, best.tid AS nearest_id, best.dist AS distance_km
+FROM pos LEFT JOIN best ON pos.id = best.id
+"""

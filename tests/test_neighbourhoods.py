@@ -16,6 +16,7 @@ CASES = [
     (nb.membership_assignment_agreement, nb.MEMBERSHIP_ASSIGNMENT_AGREEMENT_SQL),
     (nb.neighbourhood_amenities_export, nb.NEIGHBOURHOOD_AMENITIES_EXPORT_SQL),
     (nb.neighbourhood_market_report, nb.NEIGHBOURHOOD_MARKET_REPORT_SQL),
+    (nb.neighbourhood_label_knn, nb.NEIGHBOURHOOD_LABEL_KNN_SQL),
 ]
 
 
@@ -110,3 +111,30 @@ def test_first_ring_ignores_holes_and_parts(spark):
 def test_unparseable_geometry_gives_nulls(spark):
     rows = spatial.neighbourhood_polygons(_features(spark)).where("feature_idx = 5").collect()
     assert rows[0].geometry_type is None and rows[0].polygons is None
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+    r = 0.017453292519943295
+    a = (math.sin((lat2 - lat1) * r / 2) ** 2
+         + math.cos(lat1 * r) * math.cos(lat2 * r) * math.sin((lon2 - lon1) * r / 2) ** 2)
+    return 2 * 6372.8 * math.asin(math.sqrt(min(a, 1.0)))
+
+
+def test_nearest_label_far_points_and_ties(spark):
+    from staylens.operators.nearest import nearest_label
+    listings = spark.createDataFrame([
+        (1, 40.0, -74.0), (2, 40.0, -74.001), (3, 40.0, -73.999),  # 2 and 3 tie for 1
+        (4, -33.9, 151.2),            # thousands of km from every label
+        (5, None, -74.0),              # no position: no row
+        (6, 40.0, -74.0),              # same spot as labelled 1
+    ], "id long, latitude double, longitude double")
+    labels = spark.createDataFrame([(1, "A"), (2, "B"), (2, "A2"), (3, "C"), (5, "X"), (9, "Z"),
+                                    (3, None)], "id long, neighbourhood string")
+    got = {r.id: (r.predicted_neighbourhood, r.nearest_id) for r in
+           nearest_label(listings, labels).collect()}
+    far = min((_haversine(-33.9, 151.2, 40.0, lon), tid, lab)
+              for tid, lon, lab in [(1, -74.0, "A"), (2, -74.001, "A2"), (3, -73.999, "C")])
+    assert got == {1: ("A2", 2), 2: ("A", 1), 3: ("A", 1), 4: (far[2], far[1]), 6: ("A", 1)}
+    lone = nearest_label(listings, labels.where("id = 1")).collect()
+    assert {r.id: r.nearest_id for r in lone}[1] is None
