@@ -144,6 +144,9 @@ def agreement(assigned: DataFrame, reference: DataFrame) -> DataFrame:
                              F.try_divide(F.col("matched").cast("double"), F.col("total")))
 
 
+label_agreement = agreement
+
+
 def amenities_by_neighbourhood(assigned: DataFrame) -> DataFrame:
     """``(neighbourhood, amenities)``: sorted union of amenity sets per assigned name.
 
