@@ -110,17 +110,26 @@ def host_portfolio(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def guest_activity(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per guest: reviews, distinct listings and cities, stay cost, first and last date."""
+    """Per guest: reviews, distinct listings and cities, stay cost, first and last date.
+
+    Reviews are first reduced to one row per (guest, listing) with their
+    count and dates, so the join to listings and the distinct-city count
+    run on pairs rather than on every review. Listing ids are unique, so
+    each pair joins at most one listing and counts as one listing.
+    """
+    pairs = reviews.groupBy("reviewer_id", "listing_id").agg(
+        F.count("*").alias("n"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))
     l = listings.select(F.col("id").alias("_lid"), "city", price_value("price").alias("price"))
-    joined = reviews.select("listing_id", "reviewer_id", "date").join(
-        l, F.col("listing_id") == F.col("_lid"), "left")
+    joined = pairs.join(l, F.col("listing_id") == F.col("_lid"), "left")
     return joined.groupBy("reviewer_id").agg(
-        F.count("*").alias("review_count"),
-        F.count_distinct("listing_id").alias("listing_count"),
+        F.sum("n").alias("review_count"),
+        F.count("*").alias("listing_count"),
         F.count_distinct("city").alias("city_count"),
-        F.coalesce(F.sum("price").cast("double"), F.lit(0.0)).alias("total_price"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.coalesce(F.sum(F.col("price") * F.col("n")).cast("double"), F.lit(0.0))
+        .alias("total_price"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
