@@ -8,6 +8,12 @@ computes its cell and left-joins that array on the cell key, so the join
 yields exactly one row per listing and the first feature whose edges hold
 the point (even-odd rule, boundary outside) is its neighbourhood.
 
+Grids come in a few levels, each ``LEVEL_FACTOR`` times coarser than the
+last. A feature is stored at the finest level where its bounding box spans
+at most ``MAX_CELLS_PER_AXIS`` cells each way, so a very large boundary does
+not turn into a very large number of cells. A listing probes every level
+with one equi-join each and tests the union of the candidates.
+
 The cell table grows with the boundaries, never with the listings. Spark's
 adaptive execution broadcasts it when its measured size is under the
 broadcast threshold and otherwise runs a shuffle join whose skewed
@@ -28,8 +34,16 @@ from staylens.functions.polygon import (
 )
 from staylens.operators.market import mean
 
-# Side of the square grid cells, in degrees.
+# Side of the finest grid cells, in degrees; coarser levels multiply it.
 DEFAULT_CELL_DEG = 0.01
+LEVEL_FACTOR = 16
+GRID_LEVELS = 3
+MAX_CELLS_PER_AXIS = 16
+
+
+def level_sizes(cell: float = DEFAULT_CELL_DEG, levels: int = GRID_LEVELS) -> list[float]:
+    """Cell side of each grid level, finest first."""
+    return [cell * LEVEL_FACTOR ** i for i in range(levels)]
 
 
 def neighbourhood_polygons(features: DataFrame) -> DataFrame:
@@ -48,30 +62,32 @@ def _bbox(points: Column) -> Column:
                     F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
 
 
-def _cells_of_boxes(boxes: Column, cell: float) -> Column:
-    """Distinct ``struct<cx, cy>`` cells touched by any of the boxes."""
+def _cells_of_boxes(boxes: Column, size: Column) -> Column:
+    """Distinct ``struct<cx, cy>`` cells of side ``size`` touched by any of the boxes."""
     def cells(b: Column) -> Column:
-        xs = F.sequence(F.floor(b["xmin"] / cell), F.floor(b["xmax"] / cell))
-        ys = F.sequence(F.floor(b["ymin"] / cell), F.floor(b["ymax"] / cell))
+        xs = F.sequence(F.floor(b["xmin"] / size), F.floor(b["xmax"] / size))
+        ys = F.sequence(F.floor(b["ymin"] / size), F.floor(b["ymax"] / size))
         return F.flatten(F.transform(xs, lambda cx: F.transform(
             ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
     valid = F.filter(boxes, lambda b: b["xmin"].isNotNull() & b["ymin"].isNotNull())
     return F.array_distinct(F.flatten(F.transform(valid, cells)))
 
 
-def boundary_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
-                   first_ring_only: bool = False) -> DataFrame:
-    """Grid cells with the boundary features that may contain their points.
+def _level(boxes: Column, sizes: list[float]) -> Column:
+    """The finest level whose cells cover the boxes' extent in few enough cells."""
+    span = F.greatest(F.array_max(F.transform(boxes, lambda b: b["xmax"])) -
+                      F.array_min(F.transform(boxes, lambda b: b["xmin"])),
+                      F.array_max(F.transform(boxes, lambda b: b["ymax"])) -
+                      F.array_min(F.transform(boxes, lambda b: b["ymin"])))
+    level = F.lit(len(sizes) - 1)
+    for i in reversed(range(len(sizes) - 1)):
+        level = F.when(span <= sizes[i] * MAX_CELLS_PER_AXIS, F.lit(i)).otherwise(level)
+    return level
 
-    Returns ``(cx, cy, features)`` where ``features`` is an array of
-    ``struct<feature_idx, neighbourhood, edges>`` sorted by ``feature_idx``.
-    A cell keeps only edges that reach its horizontal band (widened by one
-    cell each side against rounding) and lie partly at or right of its left
-    side: a ray from a point in the cell towards +x can cross no other edge,
-    and a point in the cell can lie on no other edge, so the test stays exact.
-    With ``first_ring_only`` each feature is just the outer ring of its first
-    part, as the original geometry reading had it.
-    """
+
+def _features(polygons: DataFrame, cell: float, first_ring_only: bool,
+              levels: int) -> DataFrame:
+    """``(feature_idx, neighbourhood, edges, boxes, level)`` per parseable feature."""
     parsed = polygons.where(F.col("polygons").isNotNull())
     if first_ring_only:
         ring = F.get(F.get(F.col("polygons"), 0), 0)
@@ -83,40 +99,89 @@ def boundary_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
                               feature_edges("polygons").alias("edges"),
                               F.transform("polygons", lambda part: _bbox(F.flatten(part)))
                               .alias("boxes"))
-    per_cell = feats.select("feature_idx", "neighbourhood", "edges",
-                            F.explode(_cells_of_boxes(F.col("boxes"), cell)).alias("c"))
-    cx, cy = F.col("c.cx"), F.col("c.cy")
-    band_lo, band_hi, left = (cy - 1) * cell, (cy + 2) * cell, (cx - 1) * cell
+    return feats.withColumn("level", _level(F.col("boxes"), level_sizes(cell, levels)))
+
+
+def used_levels(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
+                first_ring_only: bool = False, levels: int = GRID_LEVELS) -> list[int]:
+    """The grid levels that hold at least one feature.
+
+    This runs one small job over the boundary table (one row per feature,
+    no cells), so that listings probe only levels that can match.
+    """
+    feats = _features(polygons, cell, first_ring_only, levels)
+    return sorted(r.level for r in feats.select("level").distinct().collect())
+
+
+def boundary_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
+                   first_ring_only: bool = False, levels: int = GRID_LEVELS) -> DataFrame:
+    """Grid cells with the boundary features that may contain their points.
+
+    Returns ``(level, cx, cy, features)`` where ``features`` is an array of
+    ``struct<feature_idx, neighbourhood, edges>`` sorted by ``feature_idx``.
+    A cell keeps only edges that reach its horizontal band (widened by one
+    cell each side against rounding) and lie partly at or right of its left
+    side: a ray from a point in the cell towards +x can cross no other edge,
+    and a point in the cell can lie on no other edge, so the test stays exact.
+    With ``first_ring_only`` each feature is just the outer ring of its first
+    part, as the original geometry reading had it.
+    """
+    sizes = level_sizes(cell, levels)
+    feats = _features(polygons, cell, first_ring_only, levels)
+    size = F.get(F.array(*[F.lit(v) for v in sizes]), F.col("level"))
+    per_cell = feats.select("feature_idx", "neighbourhood", "edges", "level",
+                            size.alias("size"),
+                            F.explode(_cells_of_boxes(F.col("boxes"), size)).alias("c"))
+    cx, cy, side = F.col("c.cx"), F.col("c.cy"), F.col("size")
+    band_lo, band_hi, left = (cy - 1) * side, (cy + 2) * side, (cx - 1) * side
     local = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= band_lo)
                      & (F.least(e["y1"], e["y2"]) <= band_hi)
                      & (F.greatest(e["x1"], e["x2"]) >= left))
-    trimmed = (per_cell.select(cx.alias("cx"), cy.alias("cy"), "feature_idx", "neighbourhood",
-                               local.alias("edges"))
+    trimmed = (per_cell.select("level", cx.alias("cx"), cy.alias("cy"), "feature_idx",
+                               "neighbourhood", local.alias("edges"))
                .where(F.size("edges") > 0))
-    return trimmed.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(F.struct(
+    return trimmed.groupBy("level", "cx", "cy").agg(F.array_sort(F.collect_list(F.struct(
         "feature_idx", "neighbourhood", "edges"))).alias("features"))
 
 
 def assign_points(points: DataFrame, cells: DataFrame, x: str = "longitude",
-                  y: str = "latitude", cell: float = DEFAULT_CELL_DEG) -> DataFrame:
+                  y: str = "latitude", cell: float = DEFAULT_CELL_DEG,
+                  levels: int = GRID_LEVELS, probe: list[int] | None = None) -> DataFrame:
     """Add ``neighbourhood`` and ``feature_idx`` of the first feature containing (x, y).
 
-    One output row per input row. Both are null for a null coordinate or a
-    point in no feature.
+    One output row per input row: each probed level (all by default) is a
+    left join on that level's unique cell key. Both are null for a null
+    coordinate or a point in no feature.
     """
-    keyed = points.withColumns({"_cx": F.floor(F.col(x) / cell), "_cy": F.floor(F.col(y) / cell)})
-    c = cells.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "features")
-    joined = keyed.join(c, ["_cx", "_cy"], "left")
+    joined = points
+    found = []
+    sizes = level_sizes(cell, levels)
+    probed = list(range(levels)) if probe is None else list(probe)
+    for i in probed:
+        size = sizes[i]
+        keys = [f"_cx{i}", f"_cy{i}"]
+        joined = joined.withColumns({keys[0]: F.floor(F.col(x) / size),
+                                     keys[1]: F.floor(F.col(y) / size)})
+        level_cells = cells.where(F.col("level") == i).select(
+            F.col("cx").alias(keys[0]), F.col("cy").alias(keys[1]),
+            F.col("features").alias(f"_f{i}"))
+        joined = joined.join(level_cells, keys, "left").drop(*keys)
+        found.append(F.col(f"_f{i}"))
+    if not found:
+        return points.withColumns({"neighbourhood": F.lit(None).cast("string"),
+                                   "feature_idx": F.lit(None).cast("int")})
+    candidates = F.array_sort(F.flatten(F.array_compact(F.array(*found))))
     px, py = F.col(x), F.col(y)
-    hit = F.get(F.filter("features", lambda f: strictly_inside(f["edges"], px, py)), 0)
+    hit = F.get(F.filter(candidates, lambda f: strictly_inside(f["edges"], px, py)), 0)
     return (joined.withColumns({"neighbourhood": hit["neighbourhood"],
                                 "feature_idx": hit["feature_idx"]})
-            .drop("_cx", "_cy", "features"))
+            .drop(*[f"_f{i}" for i in probed]))
 
 
 def assign_neighbourhoods(listings: DataFrame, features: DataFrame,
                           cell: float = DEFAULT_CELL_DEG,
-                          first_ring_only: bool = False) -> DataFrame:
+                          first_ring_only: bool = False,
+                          levels: int = GRID_LEVELS) -> DataFrame:
     """Listings with the ``neighbourhood`` and ``feature_idx`` that strictly contain them.
 
     ``features`` is the raw boundary table (``feature_idx``, ``neighbourhood``,
@@ -125,8 +190,10 @@ def assign_neighbourhoods(listings: DataFrame, features: DataFrame,
     the lowest ``feature_idx`` wins.
     """
     listings = listings.drop("neighbourhood", "feature_idx")
-    cells = boundary_cells(neighbourhood_polygons(features), cell, first_ring_only)
-    return assign_points(listings, cells, "longitude", "latitude", cell)
+    polygons = neighbourhood_polygons(features)
+    cells = boundary_cells(polygons, cell, first_ring_only, levels)
+    probe = used_levels(polygons, cell, first_ring_only, levels)
+    return assign_points(listings, cells, "longitude", "latitude", cell, levels, probe)
 
 
 def agreement(assigned: DataFrame, reference: DataFrame) -> DataFrame:

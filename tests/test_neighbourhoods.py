@@ -138,3 +138,19 @@ def test_nearest_label_far_points_and_ties(spark):
     assert got == {1: ("A2", 2), 2: ("A", 1), 3: ("A", 1), 4: (far[2], far[1]), 6: ("A", 1)}
     lone = nearest_label(listings, labels.where("id = 1")).collect()
     assert {r.id: r.nearest_id for r in lone}[1] is None
+
+
+def test_large_feature_uses_a_coarse_level(spark):
+    """A boundary 60 degrees wide is stored in few cells and still assigns exactly."""
+    big = ('{"type": "Polygon", "coordinates": [[[-100, -30], [-40, -30], [-40, 30], '
+           '[-70, 0], [-100, 30], [-100, -30]]]}')
+    feats = spark.createDataFrame([(0, "Big", None, big)], "feature_idx int, neighbourhood string, "
+                                                          "neighbourhood_group string, geometry string")
+    cells = spatial.boundary_cells(spatial.neighbourhood_polygons(feats))
+    assert cells.count() < 2000
+    pts = spark.createDataFrame([(1, 0.0, -90.0), (2, 20.0, -70.0), (3, -30.0, -70.0),
+                                 (4, 10.0, -45.0), (5, 0.0, -70.0)],
+                                "id long, latitude double, longitude double")
+    got = {r.id: r.feature_idx for r in spatial.assign_neighbourhoods(pts, feats).collect()}
+    # 2 sits in the notch, 3 on the bottom edge, 5 on the notch's vertex.
+    assert got == {1: 0, 2: None, 3: None, 4: 0, 5: None}
