@@ -234,3 +234,27 @@ def market_by_neighbourhood(assigned: DataFrame) -> DataFrame:
         F.count("*").alias("listing_count"),
         mean(price_value("price")).alias("avg_price"),
         F.avg("reviews_per_month").alias("avg_reviews_per_month"))
+
+
+def occupancy_by_neighbourhood(assigned: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``(neighbourhood, month, sold_nights, free_nights, occupancy)`` per assigned name.
+
+    A night is a distinct (listing, date): sold when any row is ``f``, free
+    when a ``t`` row and no ``f`` row. Nights are settled per listing first
+    (one shuffle by listing), then summed per name and month; unassigned
+    listings form the null group and calendar rows of unknown listings drop.
+    """
+    nights = (calendar.groupBy("listing_id", "date")
+              .agg(F.max((F.col("available") == "f").cast("int")).alias("sold"),
+                   F.max((F.col("available") == "t").cast("int")).alias("free"))
+              .groupBy("listing_id", F.trunc("date", "month").alias("month"))
+              .agg(F.count_if(F.col("sold") == 1).alias("sold_nights"),
+                   F.count_if((F.col("free") == 1) & (F.coalesce("sold", F.lit(0)) == 0))
+                   .alias("free_nights")))
+    names = assigned.select(F.col("id").alias("listing_id"), "neighbourhood")
+    per_name = (nights.join(names, "listing_id")
+                .groupBy("neighbourhood", "month")
+                .agg(F.sum("sold_nights").alias("sold_nights"),
+                     F.sum("free_nights").alias("free_nights")))
+    return per_name.withColumn("occupancy", F.try_divide(
+        F.col("sold_nights").cast("double"), F.col("sold_nights") + F.col("free_nights")))

@@ -62,6 +62,12 @@ def neighbourhood_market_report(spark: SparkSession, data_dir: str) -> DataFrame
     return spatial.market_by_neighbourhood(assigned_listings(spark, data_dir))
 
 
+def neighbourhood_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold and free nights and occupancy per computed neighbourhood and month."""
+    t = RentalTables(spark, data_dir)
+    return spatial.occupancy_by_neighbourhood(assigned_listings(spark, data_dir), t.calendar)
+
+
 def neighbourhood_label_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positioned listing's neighbourhood predicted from its nearest labelled listing."""
     from staylens.operators.nearest import nearest_label
@@ -166,3 +172,17 @@ best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY di
 SELECT pos.id, best.label AS predicted_neighbourhood, best.tid AS nearest_id, best.dist AS distance_km
 FROM pos LEFT JOIN best ON pos.id = best.id
 """
+
+NEIGHBOURHOOD_OCCUPANCY_SQL = f"""WITH {ASSIGNED_SQL},
+nights AS (
+  SELECT listing_id, date, bool_or(available = 'f') AS sold, bool_or(available = 't') AS free
+  FROM calendar GROUP BY listing_id, date)
+SELECT a.assigned AS neighbourhood, CAST(date_trunc('month', n.date) AS DATE) AS month,
+  count(*) FILTER (WHERE n.sold) AS sold_nights,
+  count(*) FILTER (WHERE n.free AND NOT coalesce(n.sold, false)) AS free_nights,
+  CASE WHEN count(*) FILTER (WHERE n.sold OR (n.free AND NOT coalesce(n.sold, false))) > 0 THEN
+    (count(*) FILTER (WHERE n.sold))::DOUBLE
+    / count(*) FILTER (WHERE n.sold OR (n.free AND NOT coalesce(n.sold, false))) END AS occupancy
+FROM nights n JOIN assigned a ON n.listing_id = a.id
+GROUP BY a.assigned, CAST(date_trunc('month', n.date) AS DATE)
+"""

@@ -17,6 +17,7 @@ CASES = [
     (nb.neighbourhood_amenities_export, nb.NEIGHBOURHOOD_AMENITIES_EXPORT_SQL),
     (nb.neighbourhood_market_report, nb.NEIGHBOURHOOD_MARKET_REPORT_SQL),
     (nb.neighbourhood_label_knn, nb.NEIGHBOURHOOD_LABEL_KNN_SQL),
+    (nb.neighbourhood_occupancy, nb.NEIGHBOURHOOD_OCCUPANCY_SQL),
 ]
 
 
