@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoint files of DataFrames that are no longer referenced are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (review ids seen, running counts) lives in RocksDB on
     # local disk and in checkpoints, not on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
