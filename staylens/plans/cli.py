@@ -48,8 +48,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns in (
+                    DataFrame, "DataFrame"):
                 found[name] = fn
     return found
 
@@ -61,7 +63,6 @@ def _parser(all_jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentP
     for name, fn in sorted(all_jobs.items()):
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         p.add_argument("--data", required=True, help="folder holding the rental tables")
-        p.add_argument("--format", default="parquet", help="table format: parquet or tsv")
         p.add_argument("--out", help="output path; without it the result is shown")
         p.add_argument("--master", help="Spark master, e.g. local[8]")
         for param in list(inspect.signature(fn).parameters.values())[2:]:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.sources import paths
+
 # Column name -> Spark SQL type, in the order the readers return them.
 LISTING_SCHEMA = {
     "id": "bigint", "name": "string", "host_id": "bigint", "host_name": "string",
@@ -139,7 +141,8 @@ def read_neighbourhood_features(spark: SparkSession, path: str, fmt: str | None
     geometry object as text and ``feature_idx`` numbers the features in file
     order (files in path order), starting at 0.
     """
-    is_json = fmt == "geojson" or (fmt is None and path.rstrip("/").lower().endswith(_JSON_SUFFIXES))
+    is_json = fmt in ("geojson", "json") or (
+        fmt is None and path.rstrip("/").lower().endswith(_JSON_SUFFIXES))
     if not is_json:
         return bind_columns(read_raw(spark, path, fmt), NEIGHBOURHOOD_SCHEMA)
     features = (spark.read.schema(_FEATURE_COLLECTION).option("multiLine", "true").json(path)
@@ -162,39 +165,58 @@ def read_neighbourhood_features(spark: SparkSession, path: str, fmt: str | None
 class RentalTables:
     """The six rental tables of one data folder, read lazily on first use.
 
-    ``data_dir`` holds ``<name>.parquet`` tables (or ``<name>.tsv`` with
-    ``fmt="tsv"``): listings, calendar, reviews, neighbourhoods,
-    neighbourhood_labels and listing_neighbourhoods.
+    ``data_dir`` holds listings, calendar, reviews, neighbourhoods,
+    neighbourhood_labels and listing_neighbourhoods, each as
+    ``<name>.parquet`` or as tab-separated ``<name>.tsv`` / ``<name>.csv``.
+    With ``fmt=None`` each table's form is found by looking for those names
+    in that order; ``fmt`` forces one suffix for all.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    SUFFIXES = ("parquet", "tsv", "csv")
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.{self.fmt}"
+        if self.fmt:
+            return f"{self.data_dir}/{name}.{self.fmt}"
+        for suffix in self.SUFFIXES:
+            candidate = f"{self.data_dir}/{name}.{suffix}"
+            if paths.exists(self.spark, candidate):
+                return candidate
+        return f"{self.data_dir}/{name}.parquet"
+
+    def _format(self, path: str) -> str:
+        return path.rsplit(".", 1)[1]
 
     @property
     def listings(self) -> DataFrame:
-        return read_listings(self.spark, self.path("listings"), self.fmt)
+        path = self.path("listings")
+        return read_listings(self.spark, path, self._format(path))
 
     @property
     def calendar(self) -> DataFrame:
-        return read_calendar(self.spark, self.path("calendar"), self.fmt)
+        path = self.path("calendar")
+        return read_calendar(self.spark, path, self._format(path))
 
     @property
     def reviews(self) -> DataFrame:
-        return read_reviews(self.spark, self.path("reviews"), self.fmt)
+        path = self.path("reviews")
+        return read_reviews(self.spark, path, self._format(path))
 
     @property
     def neighbourhoods(self) -> DataFrame:
-        return read_neighbourhood_features(self.spark, self.path("neighbourhoods"), self.fmt)
+        path = self.path("neighbourhoods")
+        return read_neighbourhood_features(self.spark, path, self._format(path))
 
     @property
     def neighbourhood_labels(self) -> DataFrame:
-        return read_neighbourhood_labels(self.spark, self.path("neighbourhood_labels"), self.fmt)
+        path = self.path("neighbourhood_labels")
+        return read_neighbourhood_labels(self.spark, path, self._format(path))
 
     @property
     def listing_neighbourhoods(self) -> DataFrame:
-        return read_listing_neighbourhoods(self.spark, self.path("listing_neighbourhoods"), self.fmt)
+        path = self.path("listing_neighbourhoods")
+        return read_listing_neighbourhoods(self.spark, path, self._format(path))

@@ -24,27 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions import price_value
 from staylens.operators.people import top_per_group
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from staylens.sources import paths
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """The ``batch_id=<n>`` sub-folders of ``path``, ascending."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file rather than a folder."""
-    fs, p = _hadoop_path(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    return sorted(int(n.split("=", 1)[1]) for n in paths.child_names(spark, path)
+                  if n.startswith("batch_id="))
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,7 +42,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_file(spark, path):
+    if paths.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

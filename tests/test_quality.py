@@ -69,3 +69,15 @@ def test_quarantine_split_keeps_every_row(spark, odd_dir):
     listings = spark.read.parquet(f"{odd_dir}/listings.parquet")
     clean, rejected = q.split_valid(listings)
     assert clean.count() + rejected.count() == listings.count()
+
+
+def test_jobs_read_tab_separated_folders(spark, odd_dir, tmp_path):
+    """A folder of .tsv tables gives the same report as the Parquet folder."""
+    from staylens.plans import people
+    for name in ("listings", "calendar"):
+        stored = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        text = stored.select([F.col(c).cast("string") for c in stored.columns])
+        write_delimited(text, str(tmp_path / f"{name}.tsv"), sep="\t")
+    got = rows_of_spark(people.host_income(spark, str(tmp_path)))
+    expected = rows_of_spark(people.host_income(spark, odd_dir))
+    assert sorted(got, key=str) == sorted(expected, key=str)
