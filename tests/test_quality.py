@@ -1,6 +1,8 @@
 """Typed readers, quarantine and orphan checks; readers also round-trip
 tab-separated text written from the stored tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def test_readers_bind_by_name_and_keep_extra_columns(spark, tmp_path):
     # Made-up calendar text with reordered and extra columns and a bad date.
     path.write_text("note\tavailable\tdate\tlisting_id\nx\tt\t2024-01-05\t7\ny\tf\tnot a date\tz\n")
     rows = read_calendar(spark, str(path)).collect()
-    assert [tuple(r) for r in rows] == [(7, __import__("datetime").date(2024, 1, 5), "t", "x"),
+    assert [tuple(r) for r in rows] == [(7, dt.date(2024, 1, 5), "t", "x"),
                                         (None, None, "f", "y")]
     with pytest.raises(ValueError):
         read_listings(spark, str(path))

@@ -1,6 +1,9 @@
 """Streaming jobs: the final tables equal the batch reports, also when the
 input arrives as many files, in several runs that stop and resume."""
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,10 +64,9 @@ def test_resume_after_stop_counts_each_row_once(spark, odd_dir, tmp_path):
                   inc.start_monthly_review_counts(stream, counts_out, counts_ckpt)]:
             q.awaitTermination()
 
-    import shutil
     for i, part in enumerate(parts):
-        # Each part folder holds one data file; move it in under a unique name.
-        data = [f for f in __import__("os").listdir(part) if f.endswith(".parquet")][0]
+        # Each part folder holds one data file; copy it in under a unique name.
+        data = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
         shutil.copy(f"{part}/{data}", landing / f"{i:03d}.parquet")
         if i in (2, len(parts) - 1):
             run()
