@@ -6,8 +6,9 @@ At a level with radius ``r`` every pending listing compares itself with the
 labelled listings in its own and the 26 surrounding cubes, whose side is the
 chord of ``r``. If the closest one found lies within ``r`` it is the true
 nearest (every point within ``r`` sits in those cubes); otherwise the listing
-waits for the next level, whose radius is ``growth`` times larger. The last
-level's cubes cover the globe, so every listing is settled. Each level's
+waits for the next level, whose radius is at least ``growth`` times larger
+and covers the best distance any waiting listing has found. The last level's
+cubes cover the globe, so every listing is settled. Each level's
 outcome is checkpointed to the shared checkpoint folder, which keeps the
 plan of later levels short.
 """
@@ -25,7 +26,7 @@ from staylens.session import checkpoint_root
 
 
 def nearest_label(listings: DataFrame, labels: DataFrame, start_km: float = 0.5,
-                  growth: float = 4.0) -> DataFrame:
+                  growth: float = 16.0) -> DataFrame:
     """``(id, predicted_neighbourhood, nearest_id, distance_km)`` per positioned listing.
 
     Training rows are labelled listings (non-null label) with both
@@ -64,10 +65,15 @@ def nearest_label(listings: DataFrame, labels: DataFrame, start_km: float = 0.5,
             settled.append(outcome.select("qid", "b"))
             break
         settled.append(outcome.where(done).select("qid", "b"))
-        pending = outcome.where(~done).select("qid", "qlat", "qlon")
-        if pending.isEmpty():
+        waiting = outcome.where(~done)
+        # A waiting listing that found some candidate has its true nearest
+        # within that candidate's distance, so a radius covering the farthest
+        # such distance settles all of them at the next level.
+        left, farthest = waiting.agg(F.count("*"), F.max("b.d")).first()
+        if left == 0:
             break
-        km *= growth
+        pending = waiting.select("qid", "qlat", "qlon")
+        km = max(km * growth, farthest or 0.0)
 
     found = settled[0]
     for part in settled[1:]:
