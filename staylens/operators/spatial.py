@@ -12,7 +12,8 @@ Grids come in a few levels, each ``LEVEL_FACTOR`` times coarser than the
 last. A feature is stored at the finest level where its bounding box spans
 at most ``MAX_CELLS_PER_AXIS`` cells each way, so a very large boundary does
 not turn into a very large number of cells. A listing probes every level
-with one equi-join each and tests the union of the candidates.
+with one equi-join each and tests the union of the candidates; adaptive
+execution drops the joins of levels that hold no feature.
 
 The cell table grows with the boundaries, never with the listings. Spark's
 adaptive execution broadcasts it when its measured size is under the
@@ -102,22 +103,11 @@ def _features(polygons: DataFrame, cell: float, first_ring_only: bool,
     return feats.withColumn("level", _level(F.col("boxes"), level_sizes(cell, levels)))
 
 
-def used_levels(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
-                first_ring_only: bool = False, levels: int = GRID_LEVELS) -> list[int]:
-    """The grid levels that hold at least one feature.
-
-    This runs one small job over the boundary table (one row per feature,
-    no cells), so that listings probe only levels that can match.
-    """
-    feats = _features(polygons, cell, first_ring_only, levels)
-    return sorted(r.level for r in feats.select("level").distinct().collect())
-
-
 def boundary_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
                    first_ring_only: bool = False, levels: int = GRID_LEVELS) -> DataFrame:
     """Grid cells with the boundary features that may contain their points.
 
-    Returns ``(level, cx, cy, features)`` where ``features`` is an array of
+    Returns ``(level, cx, cy, cell_level, features)`` where ``features`` is an array of
     ``struct<feature_idx, neighbourhood, edges>`` sorted by ``feature_idx``.
     A cell keeps only edges that reach its horizontal band (widened by one
     cell each side against rounding) and lie partly at or right of its left
@@ -140,8 +130,13 @@ def boundary_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEG,
     trimmed = (per_cell.select("level", cx.alias("cx"), cy.alias("cy"), "feature_idx",
                                "neighbourhood", local.alias("edges"))
                .where(F.size("edges") > 0))
-    return trimmed.groupBy("level", "cx", "cy").agg(F.array_sort(F.collect_list(F.struct(
-        "feature_idx", "neighbourhood", "edges"))).alias("features"))
+    # The level is both part of the key and an aggregate output: callers pick
+    # a level by the output column, which Spark cannot push below the
+    # aggregation, so every level's join reuses one shuffle of the cells.
+    return trimmed.groupBy("level", "cx", "cy").agg(
+        F.max("level").alias("cell_level"),
+        F.array_sort(F.collect_list(F.struct("feature_idx", "neighbourhood", "edges")))
+        .alias("features"))
 
 
 def assign_points(points: DataFrame, cells: DataFrame, x: str = "longitude",
@@ -162,7 +157,7 @@ def assign_points(points: DataFrame, cells: DataFrame, x: str = "longitude",
         keys = [f"_cx{i}", f"_cy{i}"]
         joined = joined.withColumns({keys[0]: F.floor(F.col(x) / size),
                                      keys[1]: F.floor(F.col(y) / size)})
-        level_cells = cells.where(F.col("level") == i).select(
+        level_cells = cells.where(F.col("cell_level") == i).select(
             F.col("cx").alias(keys[0]), F.col("cy").alias(keys[1]),
             F.col("features").alias(f"_f{i}"))
         joined = joined.join(level_cells, keys, "left").drop(*keys)
@@ -190,10 +185,8 @@ def assign_neighbourhoods(listings: DataFrame, features: DataFrame,
     the lowest ``feature_idx`` wins.
     """
     listings = listings.drop("neighbourhood", "feature_idx")
-    polygons = neighbourhood_polygons(features)
-    cells = boundary_cells(polygons, cell, first_ring_only, levels)
-    probe = used_levels(polygons, cell, first_ring_only, levels)
-    return assign_points(listings, cells, "longitude", "latitude", cell, levels, probe)
+    cells = boundary_cells(neighbourhood_polygons(features), cell, first_ring_only, levels)
+    return assign_points(listings, cells, "longitude", "latitude", cell, levels)
 
 
 def agreement(assigned: DataFrame, reference: DataFrame) -> DataFrame:
