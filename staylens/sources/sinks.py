@@ -22,6 +22,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
      .csv(path))
 
 
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Comma-separated text with a header, replacing earlier output."""
+    write_delimited(df, path, ",", single_file)
+
+
+def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Tab-separated text with a header, replacing earlier output."""
+    write_delimited(df, path, "\t", single_file)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Parquet table, replacing earlier output by default."""

@@ -127,6 +127,12 @@ def read_listing_neighbourhoods(spark: SparkSession, path: str, fmt: str | None
                         MAP_SCHEMA)
 
 
+def read_membership(spark: SparkSession, path: str, fmt: str | None = None,
+                    **options: str) -> DataFrame:
+    """The listing-to-neighbourhood membership map; see ``read_listing_neighbourhoods``."""
+    return read_listing_neighbourhoods(spark, path, fmt, **options)
+
+
 _FEATURE_COLLECTION = (
     "features array<struct<properties: struct<neighbourhood: string, "
     "neighbourhood_group: string>, geometry: string>>"
@@ -162,6 +168,16 @@ def read_neighbourhood_features(spark: SparkSession, path: str, fmt: str | None
                     F.col("f.geometry").alias("geometry")))
 
 
+def read_neighbourhoods(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Boundary features parsed into ``(feature_idx, neighbourhood, neighbourhood_group,
+    geometry_type, polygons)``, from a stored table or GeoJSON files."""
+    from staylens.functions.polygon import parse_geometry
+    g = parse_geometry("geometry")
+    return read_neighbourhood_features(spark, path, fmt).select(
+        "feature_idx", "neighbourhood", "neighbourhood_group",
+        g["geometry_type"].alias("geometry_type"), g["polygons"].alias("polygons"))
+
+
 class RentalTables:
     """The six rental tables of one data folder, read lazily on first use.
 
