@@ -97,5 +97,10 @@ def run(argv: list[str] | None = None) -> None:
         write_table(df, args.out)
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Console entry point."""
     run(sys.argv[1:])
+
+
+if __name__ == "__main__":
+    main()

@@ -7,7 +7,6 @@ an unknown listing), two square neighbourhoods sharing an edge, four labels.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from staylens.operators import availability, keywords, market, people, recommend, spatial
 
