@@ -134,12 +134,22 @@ def guest_activity(reviews: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def listing_review_summary(reviews: DataFrame) -> DataFrame:
-    """Per listing id in reviews: distinct reviews and guests, first and last date."""
-    return reviews.groupBy("listing_id").agg(
-        F.count_distinct("id").alias("review_count"),
-        F.count_distinct("reviewer_id").alias("guest_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    """Per listing id in reviews: distinct reviews and guests, first and last date.
+
+    Reviews are first reduced per (listing, guest): copies of a review share
+    both, so distinct review ids per pair add up to the listing's distinct
+    reviews and the pairs with a guest count the guests. A listing holding a
+    large share of the reviews is thus spread over its guests before its
+    final sum.
+    """
+    pairs = reviews.groupBy("listing_id", "reviewer_id").agg(
+        F.count_distinct("id").alias("n"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))
+    return pairs.groupBy("listing_id").agg(
+        F.sum("n").alias("review_count"),
+        F.count("reviewer_id").alias("guest_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
