@@ -53,9 +53,15 @@ def calendar_conflicts(calendar: DataFrame) -> DataFrame:
 
 
 def daily_availability_by_city(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """``(city, date, free_rows, sold_rows)`` over calendar rows of known listings."""
-    l = listings.select(F.col("id").alias("_lid"), "city")
-    joined = calendar.join(l, F.col("listing_id") == F.col("_lid"))
-    return joined.groupBy("city", "date").agg(
+    """``(city, date, free_rows, sold_rows)`` over calendar rows of known listings.
+
+    Rows are counted per (listing, date) first, so each listing reaches the
+    join with at most one row per day however many rows it has.
+    """
+    per_day = calendar.groupBy("listing_id", "date").agg(
         F.count_if(F.col("available") == "t").alias("free_rows"),
         F.count_if(F.col("available") == "f").alias("sold_rows"))
+    l = listings.select(F.col("id").alias("_lid"), "city")
+    joined = per_day.join(l, F.col("listing_id") == F.col("_lid"))
+    return joined.groupBy("city", "date").agg(
+        F.sum("free_rows").alias("free_rows"), F.sum("sold_rows").alias("sold_rows"))

@@ -1,10 +1,9 @@
 """Host and guest reports: income, top hosts and guests, per-person summaries.
 
-Joins between reviews or calendar rows and listings are plain equi-joins on
-the listing id. Spark's adaptive execution broadcasts the listing side when
-its measured size allows and otherwise splits skewed join partitions, so a
-listing holding a large share of the reviews does not pin one task. Where it
-shrinks the data, rows are aggregated per listing before the join.
+Reviews meet listings through ``join_facts_to_dimension``: listings holding
+a large share of the reviews are joined through a small broadcast, the rest
+through an ordinary join, so no hot listing pins one task. Calendar rows are
+first reduced to one row per listing (sold nights), which bounds every key.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import price_value
 from staylens.operators.market import count_distinct_with_null, mean
+from staylens.operators.skew import join_facts_to_dimension
 
 
 def booked_nights(calendar: DataFrame) -> DataFrame:
@@ -66,14 +66,15 @@ def reviews_with_listings(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     l = listings.select(F.col("id").alias("_lid"), "city", price_value("price").alias("price"))
     r = reviews.select(F.col("id").alias("review_id"), "listing_id", "reviewer_id",
                        "reviewer_name")
-    return (r.join(l, r["listing_id"] == l["_lid"])
+    return (join_facts_to_dimension(r, l, "listing_id", "_lid")
             .select("review_id", "listing_id", "reviewer_id", "reviewer_name", "city", "price"))
 
 
 def top_guests(listings: DataFrame, reviews: DataFrame, k: int = 3) -> DataFrame:
     """``(city, reviewer_id, review_count)``: the ``k`` busiest reviewers per city."""
     l = listings.select(F.col("id").alias("_lid"), "city")
-    joined = reviews.select("listing_id", "reviewer_id").join(l, F.col("listing_id") == F.col("_lid"))
+    joined = join_facts_to_dimension(reviews.select("listing_id", "reviewer_id"), l,
+                                     "listing_id", "_lid")
     counts = joined.groupBy("city", "reviewer_id").agg(F.count("*").alias("review_count"))
     return top_per_group(counts, ["city"],
                          [F.desc("review_count"), F.asc_nulls_first("reviewer_id")], k)
@@ -86,8 +87,8 @@ def top_spending_guest(listings: DataFrame, reviews: DataFrame, k: int = 1) -> D
     groups. Ties by id, then name, nulls first.
     """
     l = listings.select(F.col("id").alias("_lid"), price_value("price").alias("price"))
-    joined = reviews.select("listing_id", "reviewer_id", "reviewer_name").join(
-        l, F.col("listing_id") == F.col("_lid"))
+    joined = join_facts_to_dimension(
+        reviews.select("listing_id", "reviewer_id", "reviewer_name"), l, "listing_id", "_lid")
     totals = (joined.groupBy("reviewer_id", "reviewer_name")
               .agg(F.sum("price").cast("double").alias("total_price")))
     return totals.orderBy(F.desc_nulls_last("total_price"), F.asc_nulls_first("reviewer_id"),
@@ -121,7 +122,7 @@ def guest_activity(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
     l = listings.select(F.col("id").alias("_lid"), "city", price_value("price").alias("price"))
-    joined = pairs.join(l, F.col("listing_id") == F.col("_lid"), "left")
+    joined = join_facts_to_dimension(pairs, l, "listing_id", "_lid", "left")
     return joined.groupBy("reviewer_id").agg(
         F.sum("n").alias("review_count"),
         F.count("*").alias("listing_count"),
@@ -161,7 +162,8 @@ def approx_distinct_reviewers_by_city(reviews: DataFrame, listings: DataFrame,
     the shuffle. Small counts are exact; large ones are within about 1%.
     """
     l = listings.select(F.col("id").alias("_lid"), "city")
-    joined = reviews.select("listing_id", "reviewer_id").join(l, F.col("listing_id") == F.col("_lid"))
+    joined = join_facts_to_dimension(reviews.select("listing_id", "reviewer_id"), l,
+                                     "listing_id", "_lid")
     return (joined.groupBy("city")
             .agg(F.hll_sketch_agg("reviewer_id", lg_config_k).alias("s"))
             .select("city", F.coalesce(F.hll_sketch_estimate("s"), F.lit(0))
