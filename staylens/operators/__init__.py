@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: ``market``, ``people``, ``availability``,
+``spatial``, ``nearest``, ``keywords``, ``recommend``, ``quality`` and ``skew``."""

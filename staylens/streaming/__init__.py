@@ -1,0 +1,2 @@
+"""Incremental reports on Structured Streaming (``incremental``) and their
+run-to-end jobs (``jobs``)."""

@@ -1,14 +1,12 @@
 """The hot-key-aware join returns exactly the rows of a plain join."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators.skew import hot_keys, join_facts_to_dimension
 from tests.conftest import rows_of_spark
 
 
-import pytest
-
-
 @pytest.fixture(params=["broadcast", "split"])
 def join_path(spark, request):
     """Run each test once with a broadcastable dimension and once with broadcasting off."""
