@@ -25,8 +25,13 @@ DEFAULT_MAX_HOT_KEYS = 1000
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``, the figure Spark's own broadcast
     choice uses. For file scans it is the file size scaled to the columns read;
-    filters do not lower it, so the true size is not larger."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    filters do not lower it, so the true size is not larger. -1 when the
+    session offers no estimate, which rules out the broadcast."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        # No plan statistics in this kind of session: treat the size as unknown.
+        return -1
     return size if isinstance(size, int) else int(size.toString())
 
 
