@@ -72,3 +72,26 @@ def test_cli_writes_clean_and_quarantine(spark, odd_dir, tmp_path):
     clean = spark.read.parquet(str(tmp_path / "q" / "clean")).count()
     bad = spark.read.parquet(str(tmp_path / "q" / "quarantine")).count()
     assert clean + bad == spark.read.parquet(f"{odd_dir}/listings.parquet").count() and bad > 0
+
+
+def test_named_readers_and_writers(spark, sf_dir, tmp_path):
+    from staylens.sources import read_membership, read_neighbourhoods, write_csv, write_tsv
+    polygons = read_neighbourhoods(spark, f"{sf_dir}/neighbourhoods.parquet")
+    assert polygons.columns == ["feature_idx", "neighbourhood", "neighbourhood_group",
+                                "geometry_type", "polygons"]
+    assert polygons.where("polygons IS NULL").count() == 0
+    membership = read_membership(spark, f"{sf_dir}/listing_neighbourhoods.parquet")
+    assert membership.columns == ["id", "neighbourhood"]
+    df = spark.createDataFrame([(1, "a b")], "n int, s string")
+    write_csv(df, str(tmp_path / "c"), single_file=True)
+    write_tsv(df, str(tmp_path / "t"), single_file=True)
+    csv = [f for f in os.listdir(tmp_path / "c") if f.endswith(".csv")][0]
+    tsv = [f for f in os.listdir(tmp_path / "t") if f.endswith(".csv")][0]
+    assert open(tmp_path / "c" / csv).read() == "n,s\n1,a b\n"
+    assert open(tmp_path / "t" / tsv).read() == "n\ts\n1\ta b\n"
+
+
+def test_cli_shows_reports(spark, sf_dir, capsys):
+    cli.run(["city_list", "--data", sf_dir])
+    shown = capsys.readouterr().out
+    assert "city_count" in shown and "city" in shown
