@@ -63,3 +63,11 @@ def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
 def crc_of_id(doc_id: str):
     """crc32 of an id written as text, by which rows are dealt into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary"))
+
+
+def finite_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """Rows (vec_id, embedding) whose vector is neither null nor empty and has only finite components."""
+    e = F.col(f"`{embedding}`").cast("array<double>")
+    ok = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return (vectors.filter(F.col(f"`{vec_id}`").isNotNull() & (F.size(e) > 0) & ok)
+            .select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").alias("embedding")))

@@ -142,3 +142,28 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", th
     scored = stats.mapInArrow(score, f"id {stats.schema['id'].dataType.simpleString()}, score double")
     predicted: Column = (F.col("score") >= threshold).cast("int")
     return scored.select(F.col("id").alias(doc_id), "score", predicted.alias("predicted"))
+
+
+def keep_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", threshold: float = 0.7,
+                 doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns.
+
+    Learns from up to ``sample`` labelled documents, chosen by a hash of their id.
+    Texts are judged where they are read, so nothing is shuffled. If a class has
+    no labelled document, every row stays.
+    """
+    chosen = (labels.filter(F.col(f"`{label}`").isin(0, 1) & F.col(f"`{doc_id}`").isNotNull())
+              .orderBy(F.xxhash64(doc_id), doc_id).limit(sample))
+    known = docs.join(F.broadcast(chosen.select(doc_id)), doc_id, "left_semi")
+    model = train(document_statistics(known, doc_id, text), chosen, label, doc_id)
+    if model is None:
+        return docs
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.scores(np.array([statistics_of(t) for t in batch[at].to_pylist()]))
+                yield batch.filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from staylens.llm.common import stored
+from staylens.llm.common import finite_vectors, stored
 
 SCORES = "query_id long, vec_id long, score long"
 
@@ -30,14 +30,6 @@ def scaled(batch: pa.RecordBatch, scale: float) -> np.ndarray:
     return np.floor(scale * flat).reshape(batch.num_rows, -1)
 
 
-def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """Rows (vec_id, embedding) whose vector is neither null nor empty and has only finite components."""
-    e = F.col(f"`{embedding}`").cast("array<double>")
-    ok = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.filter(F.col(f"`{vec_id}`").isNotNull() & (F.size(e) > 0) & ok)
-            .select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").alias("embedding")))
-
-
 def _parts(width: int, parts: int) -> list[slice]:
     edges = np.linspace(0, width, min(parts, width) + 1).astype(int)
     return [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
@@ -101,8 +93,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
     the tasks at once.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors, vec_id, embedding)
-    asked = stored(usable(queries, vec_id, embedding).repartitionByRange("vec_id"))
+    rows = finite_vectors(vectors, vec_id, embedding)
+    asked = stored(finite_vectors(queries, vec_id, embedding).repartitionByRange("vec_id"))
     width = asked.select(F.size("embedding").alias("n"), "vec_id").agg(F.min_by("n", "vec_id")).first()[0]
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
