@@ -9,7 +9,10 @@ longer joins any of them.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +25,57 @@ from staylens.llm.common import stored
 CACHED_WORDS = 400_000
 
 
+def _byte_characters() -> dict[int, int]:
+    """The visible character by which byte-level tokenizers write each byte."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit bytes, of words that contain no space."""
+    """Token ids, as little-endian unsigned 32-bit bytes, of words that contain no space.
+
+    Words of letters, with or without punctuation behind them, go straight
+    to the tokenizer's model, which skips normalising and splitting them. That is only done with tokenizers for which it gives the same ids.
+    """
+
+    PROBES = ("The", "Größe", "été", "слово", "an")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode, self.model = tokenizer.encode_batch_fast, tokenizer.model
+        self.characters = _byte_characters()
+        self._learn_all([*self.PROBES, *(w + "?!" for w in self.PROBES), "?!"])
+        self.direct = all(self._letters(w.lower()) == self[w] and self[w + "?!"] == self[w] + self["?!"] for w in self.PROBES)
+
+    def _learn_all(self, words: list[str]) -> None:
+        for word, found in zip(words, self.encode(words, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self))
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(words)
-        for word, found in zip(new, self.encode(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        others = []
+        for word in new:
+            bare = word.rstrip(punctuation)
+            end, plain = word[len(bare):], bare.lower()
+            if not (self.direct and plain.isalpha() and bare.isalpha() and is_normalized("NFC", bare) and "\u03a3" not in bare):
+                others.append(word)
+                continue
+            if plain not in self:
+                self[plain] = self._letters(plain)
+            if end and end not in self:
+                self._learn_all([end])
+            self[word] = self[plain] + self[end] if end else self[plain]
+        self._learn_all(others)
 
 
 def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int,
