@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from staylens.llm.common import stored
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 def _byte_characters() -> dict[int, int]:
@@ -36,7 +37,8 @@ class WordIds(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of words that contain no space.
 
     Words of letters, with or without punctuation behind them, go straight
-    to the tokenizer's model, which skips normalising and splitting them. That is only done with tokenizers for which it gives the same ids.
+    to the tokenizer's model, which skips normalising and splitting them. That is
+    only done with tokenizers for which it gives the same ids.
     """
 
     PROBES = ("The", "Größe", "été", "слово", "an")
@@ -78,13 +80,19 @@ class WordIds(dict):
         self._learn_all(others)
 
 
+@cache
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """One cache of words for all tasks of a worker process."""
+    return WordIds(tokenizer_json)
+
+
 def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int,
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text, then ``end_id``, cut into pieces of at most ``max_tokens``.
 
     ``tokenizer_json`` is the content of a ``tokenizers`` file whose words never
     reach across a space or line break, so each distinct word is encoded once
-    per task. Returns one row per piece: the id column, piece (from 0), start,
+    as long as it stays cached. Returns one row per piece: the id column, piece (from 0), start,
     length and ids (little-endian unsigned 32-bit). A null or empty text has the
     one id ``end_id``; repeated rows give repeated pieces.
     """
@@ -95,7 +103,7 @@ def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(tokenizer_json)
+        ids_of = _word_ids(tokenizer_json)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
