@@ -56,6 +56,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def show_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated under a header, fetching one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
+def _number(text: str) -> int | float:
+    return float(text) if "." in text else int(text)
+
+
 def _parser(all_jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m staylens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -68,7 +79,7 @@ def _parser(all_jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentP
         for param in list(inspect.signature(fn).parameters.values())[2:]:
             kind = type(param.default) if param.default is not inspect.Parameter.empty else str
             p.add_argument("--" + param.name.replace("_", "-"), dest=param.name,
-                           type=kind if kind in (int, float) else str, default=param.default)
+                           type=_number if kind in (int, float) else str, default=param.default)
     return parser
 
 
@@ -83,9 +94,8 @@ def run(argv: list[str] | None = None) -> None:
                                            f"{args.out}/quarantine")
         return
     df = fn(spark, args.data, **params)
-    if not args.out or args.job in SHOWN:
-        df.show(n=1000, truncate=False)
     if not args.out:
+        show_rows(df)
         return
     if args.job in CSV_ONE_FILE:
         write_delimited(df, args.out, sep=",", single_file=True)
@@ -95,6 +105,8 @@ def run(argv: list[str] | None = None) -> None:
         write_pairs_text(df, args.out, "neighbourhood", "amenities")
     else:
         write_table(df, args.out)
+        if args.job in SHOWN:
+            show_rows(spark.read.parquet(args.out))
 
 
 def main() -> None:

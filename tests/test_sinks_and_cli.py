@@ -91,6 +91,16 @@ def test_named_readers_and_writers(spark, sf_dir, tmp_path):
     assert open(tmp_path / "t" / tsv).read() == "n\ts\n1\ta b\n"
 
 
+def test_show_rows_prints_every_row(spark, capsys):
+    cli.show_rows(spark.range(2500))
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(2500))]
+
+
+def test_cli_accepts_fractional_percentages():
+    args = cli._parser(cli.jobs()).parse_args(["comparable_listings", "--data", "x", "--pct-higher", "12.5"])
+    assert args.pct_higher == 12.5
+
+
 def test_cli_shows_reports(spark, sf_dir, capsys):
     cli.run(["city_list", "--data", sf_dir])
     shown = capsys.readouterr().out
