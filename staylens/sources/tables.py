@@ -38,7 +38,13 @@ _TEXT_SUFFIXES = (".tsv", ".csv", ".txt", ".tab")
 _JSON_SUFFIXES = (".geojson", ".json")
 
 
-def _is_text(path: str, fmt: str | None) -> bool:
+# A missing field is told from an empty one by a value that no text holds.
+TEXT_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "nullValue": "\0",
+                "multiLine": "true", "inferSchema": "false", "mode": "PERMISSIVE"}
+ONE_LINE = {"multiLine": "false"}
+
+
+def is_text(path: str, fmt: str | None = None) -> bool:
     if fmt is not None:
         return fmt in ("tsv", "csv", "text")
     return path.rstrip("/").lower().endswith(_TEXT_SUFFIXES)
@@ -50,17 +56,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None,
 
     Text is read with a header, ``"`` as both quote and escape character (so
     doubled quotes inside a quoted field are unescaped) and ``multiLine`` on,
-    because descriptions and comments hold newlines. As everywhere in Spark's
-    text readers, an empty field (quoted or not) reads as null. A multi-line
-    text file is read by one task, so large inputs should arrive as many files
-    or as Parquet.
+    because descriptions and comments hold newlines. A missing field reads as
+    null and a quoted empty one as an empty string. A multi-line text file is
+    read by one task, so large inputs should arrive as many files or as Parquet;
+    tables without free text are read with ``multiLine`` off.
     """
-    if not _is_text(path, fmt):
+    if not is_text(path, fmt):
         return spark.read.parquet(path)
-    opts = {"sep": "\t", "header": "true", "quote": '"', "escape": '"',
-            "multiLine": "true", "inferSchema": "false", "mode": "PERMISSIVE"}
-    opts.update(options)
-    return spark.read.options(**opts).csv(path)
+    return spark.read.options(**{**TEXT_OPTIONS, **options}).csv(path)
 
 
 def _convert(col: Column, current: str, target: str) -> Column:
@@ -72,6 +75,11 @@ def _convert(col: Column, current: str, target: str) -> Column:
     return col.try_cast(target)
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def bind_columns(df: DataFrame, schema: dict[str, str], keep_extra: bool = True) -> DataFrame:
     """Select the named columns by name with their target types.
 
@@ -82,9 +90,9 @@ def bind_columns(df: DataFrame, schema: dict[str, str], keep_extra: bool = True)
     missing = [name for name in schema if name not in types]
     if missing:
         raise ValueError(f"missing column(s) {missing}; found {list(types)}")
-    typed = [_convert(F.col(name), types[name], target).alias(name)
+    typed = [_convert(_named(name), types[name], target).alias(name)
              for name, target in schema.items()]
-    extra = [F.col(name) for name in df.columns if name not in schema] if keep_extra else []
+    extra = [_named(name) for name in df.columns if name not in schema] if keep_extra else []
     return df.select(*typed, *extra)
 
 
@@ -97,7 +105,7 @@ def read_listings(spark: SparkSession, path: str, fmt: str | None = None,
 def read_calendar(spark: SparkSession, path: str, fmt: str | None = None,
                   **options: str) -> DataFrame:
     """Availability calendar: ``listing_id`` bigint, ISO ``date``, raw ``available`` flag."""
-    return bind_columns(read_raw(spark, path, fmt, **options), CALENDAR_SCHEMA)
+    return bind_columns(read_raw(spark, path, fmt, **{**ONE_LINE, **options}), CALENDAR_SCHEMA)
 
 
 def read_reviews(spark: SparkSession, path: str, fmt: str | None = None,
@@ -109,7 +117,7 @@ def read_reviews(spark: SparkSession, path: str, fmt: str | None = None,
 def read_neighbourhood_labels(spark: SparkSession, path: str, fmt: str | None = None,
                               **options: str) -> DataFrame:
     """Labelled listings: ``id`` bigint and the label text, untrimmed."""
-    return bind_columns(read_raw(spark, path, fmt, **options), LABEL_SCHEMA)
+    return bind_columns(read_raw(spark, path, fmt, **{**ONE_LINE, **options}), LABEL_SCHEMA)
 
 
 def read_listing_neighbourhoods(spark: SparkSession, path: str, fmt: str | None = None,
@@ -119,12 +127,10 @@ def read_listing_neighbourhoods(spark: SparkSession, path: str, fmt: str | None
     Whatever the header says, the first column becomes ``id`` and the second
     ``neighbourhood``.
     """
-    raw = read_raw(spark, path, fmt, **options)
+    raw = read_raw(spark, path, fmt, **{**ONE_LINE, **options})
     if len(raw.columns) != 2:
         raise ValueError(f"expected two columns, found {raw.columns}")
-    first, second = raw.columns
-    return bind_columns(raw.select(F.col(first).alias("id"), F.col(second).alias("neighbourhood")),
-                        MAP_SCHEMA)
+    return bind_columns(raw.toDF("id", "neighbourhood"), MAP_SCHEMA)
 
 
 def read_membership(spark: SparkSession, path: str, fmt: str | None = None,

@@ -25,27 +25,33 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions import price_value
 from staylens.operators.people import top_per_group
 from staylens.sources import paths
+from staylens.sources.tables import TEXT_OPTIONS, is_text, read_raw
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """The ``batch_id=<n>`` sub-folders of ``path``, ascending."""
+    """The finished ``batch_id=<n>`` sub-folders of ``path``, ascending.
+
+    A batch that is still being written has no ``_SUCCESS`` file and isn't listed.
+    """
     return sorted(int(n.split("=", 1)[1]) for n in paths.child_names(spark, path)
-                  if n.startswith("batch_id="))
+                  if n.startswith("batch_id=") and paths.exists(spark, f"{path}/{n}/_SUCCESS"))
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder (or one Parquet file) as they appear.
+    """Stream the files of a folder (or one file) as they appear: Parquet, or
+    tab-separated text where the path ends like a text file.
 
     The schema is taken from the files present when the stream is defined.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    text = is_text(path)
+    reader = spark.readStream.schema(read_raw(spark, path).schema)
+    reader = reader.format("csv").options(**TEXT_OPTIONS) if text else reader.format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if paths.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str,
@@ -67,9 +73,10 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: str
 
     Grouping puts null keys in one group, so a null city is a key of its own.
     """
-    if not batch_ids(spark, path):
+    finished = batch_ids(spark, path)
+    if not finished:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={n}" for n in finished])
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -158,7 +165,7 @@ def start_top_guests(reviews: DataFrame, listings: DataFrame, table_path: str,
 
 
 def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table written by the most recent batch under ``path`` (empty if none yet)."""
+    """The table written by the most recent finished batch under ``path`` (empty if none yet)."""
     ids = batch_ids(spark, path)
     if not ids:
         return spark.createDataFrame([], schema)

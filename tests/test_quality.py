@@ -44,15 +44,13 @@ def test_text_round_trip(spark, odd_dir, tmp_path):
         out = str(tmp_path / f"{name}.tsv")
         write_delimited(text, out, sep="\t")
         back = reader(spark, out)
-        # Text readers read an empty field as null.
-        expected = [tuple(None if v == "" else v for v in row) for row in rows_of_spark(stored)]
-        assert sorted(rows_of_spark(back), key=str) == sorted(expected, key=str)
+        assert sorted(rows_of_spark(back), key=str) == sorted(rows_of_spark(stored), key=str)
 
 
 def test_readers_bind_by_name_and_keep_extra_columns(spark, tmp_path):
     path = tmp_path / "calendar.tsv"
     # Made-up calendar text with reordered and extra columns and a bad date.
-    path.write_text("note\tavailable\tdate\tlisting_id\nx\tt\t2024-01-05\t7\ny\tf\tnot a date\tz\n")
+    path.write_text("a.note\tavailable\tdate\tlisting_id\nx\tt\t2024-01-05\t7\ny\tf\tnot a date\tz\n")
     rows = read_calendar(spark, str(path)).collect()
     assert [tuple(r) for r in rows] == [(7, dt.date(2024, 1, 5), "t", "x"),
                                         (None, None, "f", "y")]
@@ -62,7 +60,7 @@ def test_readers_bind_by_name_and_keep_extra_columns(spark, tmp_path):
 
 def test_map_columns_named_by_position(spark, tmp_path):
     path = tmp_path / "map.tsv"
-    path.write_text("listing\tarea\n1\tWest\n2\tO'Hara\n")
+    path.write_text("listing.id\tarea\n1\tWest\n2\tO'Hara\n")
     rows = read_listing_neighbourhoods(spark, str(path)).collect()
     assert [tuple(r) for r in rows] == [(1, "West"), (2, "O'Hara")]
 

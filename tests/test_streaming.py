@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import people
-from staylens.sources import REVIEW_SCHEMA, CALENDAR_SCHEMA, bind_columns
+from staylens.sources import REVIEW_SCHEMA, CALENDAR_SCHEMA, bind_columns, write_delimited
 from staylens.streaming import incremental as inc
 from staylens.streaming import jobs
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -94,3 +94,19 @@ def test_host_income_stream_over_many_files(spark, sf_dir, tmp_path):
     got = inc.read_upsert_log(spark, str(tmp_path / "t"), ["city", "host_id"], jobs.HOST_INCOME_SCHEMA)
     assert len(inc.batch_ids(spark, str(tmp_path / "t"))) >= 3
     assert_same_rows(rows_of_spark(got), rows_of_spark(people.host_income(spark, sf_dir)))
+
+
+def test_unfinished_batch_is_not_published(spark, tmp_path):
+    """A half-written batch leaves the finished one in place."""
+    table = str(tmp_path / "t")
+    spark.createDataFrame([("Alder", 1, 5)], jobs.TOP_GUESTS_SCHEMA).write.parquet(f"{table}/batch_id=0")
+    os.makedirs(f"{table}/batch_id=1/_temporary")
+    assert inc.read_latest_batch(spark, table, jobs.TOP_GUESTS_SCHEMA).count() == 1
+    assert inc.read_upsert_log(spark, table, ["city", "reviewer_id"], jobs.TOP_GUESTS_SCHEMA).count() == 1
+
+
+def test_stream_of_tab_separated_text(spark, odd_dir, tmp_path):
+    reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet")
+    write_delimited(reviews.select([F.col(c).cast("string") for c in reviews.columns]), str(tmp_path / "reviews.tsv"), sep="\t")
+    landed = jobs.reviews_stream_dedup(spark, str(tmp_path))
+    assert_same_rows(rows_of_spark(landed), rows_of_spark(reviews.distinct()))
