@@ -61,16 +61,28 @@ def listings_within_radius(listings: DataFrame, listing_id: int, km: float) -> D
             .where(F.col("distance_km") <= F.lit(float(km))))
 
 
-def amenity_overlap(listings: DataFrame, listing_id: int) -> DataFrame:
-    """``(id, common_amenities)`` for every listing, the anchor included, zero kept."""
+def _common(keep_empty: bool = False) -> Column:
+    """Number of amenities shared with the anchor; ``keep_empty`` takes an empty list for one empty item."""
+    sides = amenity_set("amenities"), F.col("a_amenities")
+    if keep_empty:
+        sides = [F.when(F.size(s) == 0, F.array(F.lit(""))).otherwise(s) for s in sides]
+    return F.size(F.array_intersect(*sides))
+
+
+def amenity_overlap(listings: DataFrame, listing_id: int, keep_empty: bool = False) -> DataFrame:
+    """``(id, common_amenities)`` for every listing, the anchor included, zero kept.
+
+    With ``keep_empty`` two empty lists have one item in common, as under the
+    original splitting rule.
+    """
     anchor = _anchor(listings, listing_id)
-    common = F.size(F.array_intersect(amenity_set("amenities"), F.col("a_amenities")))
+    common = _common(keep_empty)
     return listings.crossJoin(anchor).select("id", common.alias("common_amenities"))
 
 
 def alternative_listings(listings: DataFrame, calendar: DataFrame, listing_id: int,
                          date: str | dt.date, pct_higher: float, km: float,
-                         k: int) -> DataFrame:
+                         k: int, keep_empty: bool = False) -> DataFrame:
     """``(id, name, common_amenities, distance_km, price)``: the ``k`` best alternatives.
 
     Candidates have the anchor's room type, a price at most ``pct_higher``
@@ -82,7 +94,7 @@ def alternative_listings(listings: DataFrame, calendar: DataFrame, listing_id: i
     anchor = _anchor(listings, listing_id)
     price = price_value("price")
     dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
-    common = F.size(F.array_intersect(amenity_set("amenities"), F.col("a_amenities")))
+    common = _common(keep_empty)
     candidates = (listings.join(anchor, F.col("room_type") == F.col("a_room_type"))
                   .select("id", "name", common.alias("common_amenities"),
                           dist.alias("distance_km"), price.alias("price"),

@@ -50,10 +50,9 @@ def level_sizes(cell: float = DEFAULT_CELL_DEG, levels: int = GRID_LEVELS) -> li
 def neighbourhood_polygons(features: DataFrame) -> DataFrame:
     """Parse boundary features into ``(feature_idx, neighbourhood, neighbourhood_group,
     geometry_type, polygons)``; unparseable geometry gives nulls."""
-    g = parse_geometry("geometry")
+    # A generator keeps its result, so the text is parsed once however often it is used.
     return features.select("feature_idx", "neighbourhood", "neighbourhood_group",
-                           g["geometry_type"].alias("geometry_type"),
-                           g["polygons"].alias("polygons"))
+                           F.inline(F.array(parse_geometry("geometry"))))
 
 
 def _bbox(points: Column) -> Column:

@@ -3,7 +3,6 @@ shared checkpoint folder that jobs use to cut lineage or keep stream state."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +39,10 @@ def build_session(app_name: str = "staylens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach;
-    it is never replaced. Only a local-mode session without the setting
-    gets a fresh temporary folder, which is then recorded on the session.
+    The setting is never replaced; on a cluster it must name storage that every
+    executor can reach. A session without it gets a fresh folder beside its
+    warehouse (``spark.sql.warehouse.dir``), on the same file system, which is
+    then recorded on the session.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -50,9 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="staylens-checkpoints-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}-checkpoints/{uuid.uuid4().hex}"
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root

@@ -3,6 +3,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
+from staylens.operators.market import approx_distinct_profile
 from staylens.plans import market
 
 CASES = [
@@ -45,3 +46,9 @@ def test_approx_distinct_within_tolerance(spark, check_sql, sf_dir):
             assert approx[name] == n, name
         else:
             assert abs(approx[name] - n) <= 0.05 * n, name
+
+
+def test_approx_distinct_is_exact_for_few_values(spark):
+    """Made-up texts: an empty string and null count as one value each."""
+    df = spark.createDataFrame([("",), ("a",), (None,), ("a",), (" ",)], "s string")
+    assert approx_distinct_profile(df).first().distinct_count == 4
