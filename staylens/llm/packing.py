@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from staylens.llm.common import stored
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 
 def _byte_characters() -> dict[int, int]:
