@@ -21,12 +21,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from staylens.plans import keywords, market, neighbourhoods, people, quality, recommend
+from staylens.plans import keywords, market, neighbourhoods, people, quality, recommend, scrapes
 from staylens.session import build_session
 from staylens.sources import write_delimited, write_pairs_text, write_table
 from staylens.streaming import jobs as streaming
 
-JOB_MODULES = [market, people, neighbourhoods, keywords, recommend, quality, streaming]
+JOB_MODULES = [market, people, neighbourhoods, keywords, recommend, quality, scrapes, streaming]
 
 # How each job's result leaves the program when --out is given.
 CSV_ONE_FILE = {

@@ -22,6 +22,7 @@ LISTING_SCHEMA = {
     "reviews_per_month": "double", "beds": "int", "latitude": "double",
     "longitude": "double", "amenities": "string", "description": "string",
 }
+SCRAPE_SCHEMA = {"capture_id": "bigint", "scrape_date": "date", **LISTING_SCHEMA, "availability_365": "int"}
 CALENDAR_SCHEMA = {"listing_id": "bigint", "date": "date", "available": "string"}
 REVIEW_SCHEMA = {
     "listing_id": "bigint", "id": "bigint", "date": "date", "reviewer_id": "bigint",
@@ -185,10 +186,11 @@ def read_neighbourhoods(spark: SparkSession, path: str, fmt: str | None = None)
 
 
 class RentalTables:
-    """The six rental tables of one data folder, read lazily on first use.
+    """The rental tables of one data folder, read lazily on first use.
 
     ``data_dir`` holds listings, calendar, reviews, neighbourhoods,
-    neighbourhood_labels and listing_neighbourhoods, each as
+    neighbourhood_labels, listing_neighbourhoods and, for the reports that compare
+    scrapes, listing_scrapes, each as
     ``<name>.parquet`` or as tab-separated ``<name>.tsv`` / ``<name>.csv``.
     With ``fmt=None`` each table's form is found by looking for those names
     in that order; ``fmt`` forces one suffix for all.
@@ -218,6 +220,12 @@ class RentalTables:
         path = self.path("listings")
         return read_listings(self.spark, path, self._format(path))
 
+    @property
+    def listing_scrapes(self) -> DataFrame:
+        """Listings as captured at several scrape dates."""
+        path = self.path("listing_scrapes")
+        return bind_columns(read_raw(self.spark, path, self._format(path)), SCRAPE_SCHEMA)
+
     @property
     def calendar(self) -> DataFrame:
         path = self.path("calendar")

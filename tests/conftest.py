@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["listings", "calendar", "reviews", "neighbourhoods", "neighbourhood_labels",
-          "listing_neighbourhoods"]
+          "listing_neighbourhoods", "listing_scrapes"]
 
 
 def data_root() -> str:
@@ -48,6 +48,8 @@ def odd_dir() -> str:
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
