@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from staylens.llm.common import partitions, stored
+from staylens.llm.common import partitions, slices, stored
 
 SHARD_KEYS = 250_000
 
@@ -130,7 +130,7 @@ def shared_lines(docs: DataFrame, min_docs: int, doc_id: str = "doc_id", text: s
     id_type = docs.schema[doc_id].dataType
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = [list({line_key(x) for x in (t or "").encode().lower().split(b"\n")} - {0})
                     for t in batch[1].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
@@ -170,7 +170,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id
     names = [*docs.columns, "n_lines", "n_dropped"]
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept, n_lines, n_dropped = [], [], []
             for t, keys in zip(batch[at].to_pylist(), batch[-1].to_pylist()):
                 t = t or ""

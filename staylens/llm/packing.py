@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 
 from staylens.llm.common import stored
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 def _byte_characters() -> dict[int, int]:
@@ -80,12 +79,6 @@ class WordIds(dict):
         self._learn_all(others)
 
 
-@cache
-def _word_ids(tokenizer_json: str) -> WordIds:
-    """One cache of words for all tasks of a worker process."""
-    return WordIds(tokenizer_json)
-
-
 def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int,
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text, then ``end_id``, cut into pieces of at most ``max_tokens``.
@@ -103,7 +96,7 @@ def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _word_ids(tokenizer_json)
+        ids_of = WordIds(tokenizer_json)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

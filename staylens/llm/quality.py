@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.common import stored
+from staylens.llm.common import slices, stored
 
 # Classes of UTF-8 bytes whose share of a text is a statistic of its own.
 BYTE_CLASSES = {
@@ -83,7 +83,7 @@ class Discriminant:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         stats = [statistics_of(t) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(stats, pa.list_(pa.float64()))], ["id", "stats"])
 
@@ -161,9 +161,8 @@ def keep_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", thr
     at = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                scores = model.scores(np.array([statistics_of(t) for t in batch[at].to_pylist()]))
-                yield batch.filter(pa.array(scores >= threshold))
+        for batch in slices(batches):
+            scores = model.scores(np.array([statistics_of(t) for t in batch[at].to_pylist()]))
+            yield batch.filter(pa.array(scores >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
