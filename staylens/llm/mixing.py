@@ -103,21 +103,23 @@ def last_finish(queue: DataFrame, targets: DataFrame, buckets: int) -> DataFrame
     """One row ``end``: the last copy, by finish time, with which the total stays in the budget.
 
     The queue is cut into ranges of finish time; the range in which the budget
-    runs out is the only one whose rows are put in order.
+    runs out is the only one whose rows are put in order. If not even its first
+    copy fits, ``end`` is the last copy of the range before it.
     """
     span = F.least(F.floor(F.col("finish") * buckets), F.lit(2 * buckets)).cast("long")
     queue = queue.withColumn("span", span)
-    running = W.orderBy("span").rowsBetween(W.unboundedPreceding, 0)
+    copy = F.struct("finish", "place", "id")
+    by_span = W.orderBy("span")
+    running = by_span.rowsBetween(W.unboundedPreceding, 0)
     budget = targets.agg(F.sum("target").alias("budget"))
-    ends = (queue.groupBy("span").agg(F.sum("size").alias("total"))
-            .withColumn("upto", F.sum("total").over(running))
-            .join(F.broadcast(budget))
-            .filter("upto > budget or upto - total <= budget"))
-    last_span = ends.filter("upto - total <= budget").agg(F.max("span").alias("span")).join(
-        F.broadcast(ends.select(F.col("span").alias("s"), (F.col("upto") - F.col("total")).alias("start"), "budget")))
-    last_span = last_span.filter("span = s").drop("s")
+    ends = (queue.groupBy("span").agg(F.sum("size").alias("total"), F.max(copy).alias("latest"))
+            .withColumn("start", F.sum("total").over(running) - F.col("total"))
+            .withColumn("before", F.lag("latest").over(by_span))
+            .join(F.broadcast(budget)).filter("start <= budget"))
+    last_span = stored(ends.orderBy(F.desc("span")).limit(1).select("span", "start", "before", "budget"))
     in_order = W.partitionBy("span").orderBy("finish", "place", "id").rowsBetween(W.unboundedPreceding, 0)
-    return (queue.join(F.broadcast(last_span), "span")
-            .withColumn("sent", F.col("start") + F.sum("size").over(in_order))
-            .filter("sent <= budget")
-            .agg(F.max(F.struct("finish", "place", "id")).alias("end")))
+    within = (queue.join(F.broadcast(last_span), "span")
+              .withColumn("sent", F.col("start") + F.sum("size").over(in_order))
+              .filter("sent <= budget")
+              .agg(F.max(copy).alias("within")))
+    return within.join(F.broadcast(last_span), how="left").select(F.coalesce("within", "before").alias("end"))

@@ -161,6 +161,17 @@ def test_mixing(docs):
         assert abs(taken[s] - target[s]) <= 2 * max(r.size for r in got)
 
 
+def test_mixing_keeps_what_fits_before_an_overshoot(spark):
+    def taken(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+        return sum(r.taken for r in mixing.mix_sources(docs, F.col("size")).collect())
+
+    assert taken([(i, "one", 10) for i in range(3)]) == 40
+    assert taken([(0, "one", 10)]) == 10
+    # The second copy of the long document would overshoot; the copies before it stay.
+    assert 1000 < taken([(0, "a", 1000)] + [(i, "b", 1) for i in range(1, 11)]) <= 1515
+
+
 def folder_accuracy(scored, labels, column):
     both = scored.join(labels, "doc_id").filter("held_out")
     return both.agg(F.avg((F.col("predicted") == F.col(column)).cast("double"))).first()[0]
