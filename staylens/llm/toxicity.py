@@ -2,8 +2,9 @@
 
 The lexicon is learnt from labelled texts: words, and stems that take any
 ending, which toxic documents hold far more often than clean ones. Its terms form
-a trie. Walking a word through the trie with one edit allowed catches misspelt
-terms as well; the sets of trie places that such walks reach become the states of
+a trie, beside the whole words that a stem stands for. Walking a word through the
+trie with one edit allowed catches misspelt words as well, unless clean texts show
+that it is a word of its own; the sets of trie places that such walks reach become the states of
 one automaton, which is built as words need it. Where a term is found, the window
 around it tells abuse from quotation.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log
 
@@ -27,7 +28,7 @@ from staylens.llm.shingles import shingle_sets
 SAMPLE = 20_000
 MAX_CANDIDATES = 50_000
 STEMS = range(4, 8)
-MISSPELT_FROM = 5
+MISSPELT_FROM = 4
 KNOWN_WORDS = 400_000
 WINDOW = 60
 TEXTS = 200
@@ -47,14 +48,18 @@ def _terms(word: bytes) -> list[bytes]:
 
 
 class TermAutomaton:
-    """Finds the lexicon term that a word is, begins with, or misses by one edit."""
+    """Finds the lexicon term that a word is, begins with, or misses by one edit.
 
-    def __init__(self, terms: list[bytes]):
+    ``forms`` are whole words with the number of their stem: stems match only as
+    they are, so these tell its misspelt words.
+    """
+
+    def __init__(self, terms: list[bytes], forms: dict[bytes, int]):
         self.children: list[dict[int, int]] = [{}]
         self.words: dict[int, int] = {}
         self.stems: dict[int, int] = {}
         self.inexact = {0}
-        for i, term in enumerate(terms):
+        for term, i in [*zip(terms, range(len(terms))), *forms.items()]:
             place, path = 0, []
             for c in term.removesuffix(b"*"):
                 if c not in self.children[place]:
@@ -92,7 +97,7 @@ class TermAutomaton:
             nearby = self.children[place]
             if c in nearby and (not edits or nearby[c] in self.inexact):
                 found.add((nearby[c], edits))
-            if place and not edits and place in self.inexact:
+            if not edits and place in self.inexact:
                 found.add((place, 1))
                 found.update((child, 1) for child in nearby.values() if child in self.inexact)
         return self._state(found)
@@ -117,20 +122,24 @@ class Lexicon:
     """Terms with the evidence that each gives when spelt right and when misspelt.
 
     ``scale`` turns the evidence of a text and its length into log odds.
+    ``forms`` are the known words of each stem, ``ordinary`` the words that look
+    like misspelt terms and aren't.
     """
 
     terms: list[bytes]
     weights: list[tuple[float, float]]
     scale: list[float]
     quoted: float = 0.2
+    forms: dict[bytes, int] = field(default_factory=dict)
+    ordinary: frozenset[bytes] = frozenset()
     automaton: TermAutomaton = field(init=False)
     known: dict[bytes, tuple[int, int] | None] = field(init=False, default_factory=dict)
 
     def __post_init__(self):
-        self.automaton = TermAutomaton(self.terms)
+        self.automaton = TermAutomaton(self.terms, self.forms)
 
     def __reduce__(self):
-        return Lexicon, (self.terms, self.weights, self.scale, self.quoted)
+        return Lexicon, (self.terms, self.weights, self.scale, self.quoted, self.forms, self.ordinary)
 
     def hits(self, words: set[bytes]) -> dict[bytes, tuple[int, int]]:
         if len(self.known) > KNOWN_WORDS:
@@ -138,7 +147,8 @@ class Lexicon:
         known, find = self.known, self.automaton.find
         for word in words:
             if word not in known:
-                known[word] = find(word)
+                hit = find(word)
+                known[word] = None if hit and hit[1] and word in self.ordinary else hit
         return {w: hit for w in words if (hit := known[w])}
 
     def measure(self, text: str | None) -> tuple[list[float], bool]:
@@ -235,6 +245,37 @@ def choose_terms(toxic: dict[bytes, int], clean: dict[bytes, int], all_toxic: in
     return chosen
 
 
+def stem_forms(terms: list[bytes], words: Iterable[bytes]) -> dict[bytes, int]:
+    """The words that begin with a stem among ``terms``, with the number of that stem."""
+    stems = {term[:-1]: i for i, term in enumerate(terms) if term.endswith(b"*")}
+    return {w: stems[w[:n]] for w in words for n in STEMS if n < len(w) and not w.endswith(b"*") and w[:n] in stems}
+
+
+def weigh_terms(n_terms: int, clean: dict[bytes, int], toxic: dict[bytes, int], all_clean: int,
+                all_toxic: int) -> tuple[list[tuple[float, float]], frozenset[bytes]]:
+    """The evidence of each term, spelt right and misspelt, and the ordinary words near terms.
+
+    The counts are of texts by "term edits word". A word near a term is ordinary if
+    several clean texts hold it and toxic ones no more often. Few misspelt words
+    say little by themselves, so their evidence starts from half of the term's.
+    """
+    found, ordinary = Counter(), set()
+    for key in clean.keys() | toxic.keys():
+        term, edits, word = key.split(b" ", 2)
+        n_clean, n_toxic = clean.get(key, 0), toxic.get(key, 0)
+        if edits == b"1" and n_clean > 1 and n_clean * all_toxic >= n_toxic * all_clean:
+            ordinary.add(word)
+        else:
+            found[int(term), int(edits), 0] += n_clean
+            found[int(term), int(edits), 1] += n_toxic
+    weights, odds = [], (all_toxic + 1) / (all_clean + 1)
+    for i in range(n_terms):
+        right = max(0.0, log((found[i, 0, 1] + 0.5) / (found[i, 0, 0] + 0.5) / odds))
+        misspelt = max(0.0, log((found[i, 1, 1] + 0.5 * exp(right / 2) * odds) / (found[i, 1, 0] + 0.5) / odds))
+        weights.append((right, misspelt))
+    return weights, frozenset(ordinary)
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, text: str) -> Lexicon | None:
     """Learn from ``SAMPLE`` labelled documents at most; None if one of the classes has none.
 
@@ -261,16 +302,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, t
     in_clean = {bytes(r["term"]): r["n"] for r in _counted(clean, lambda t: all_terms(t) & wanted).collect()}
     terms = choose_terms(in_toxic, in_clean, sizes[1], sizes[0])
     start = [log(sizes[1] / sizes[0]), 1.0, 0.0, 0.0, 0.0]
-    lexicon = Lexicon(terms, [(0.0, 0.0)] * len(terms), start)
+    forms = stem_forms(terms, in_toxic)
+    unweighted = Lexicon(terms, [(0.0, 0.0)] * len(terms), start, forms=forms)
 
     def kinds(text: str) -> set[bytes]:
-        return {b"%d %d" % hit for hit in lexicon.hits(set(words_of(text))).values()}
+        return {b"%d %d %s" % (*hit, w if hit[1] else b"") for w, hit in unweighted.hits(set(words_of(text))).items()}
 
     counts = [{bytes(r["term"]): r["n"] for r in _counted(part, kinds).collect()} for part in (clean, toxic)]
-    for i in range(len(terms)):
-        lexicon.weights[i] = tuple(
-            max(0.0, log((counts[1].get(b"%d %d" % (i, e), 0) + 0.5) / (sizes[1] + 1))
-                - log((counts[0].get(b"%d %d" % (i, e), 0) + 0.5) / (sizes[0] + 1))) for e in (0, 1))
+    weights, ordinary = weigh_terms(len(terms), *counts, sizes[0], sizes[1])
+    lexicon = Lexicon(terms, weights, start, forms=forms, ordinary=ordinary)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

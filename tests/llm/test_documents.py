@@ -202,6 +202,23 @@ def test_misspelt_and_quoted_terms():
     assert lexicon.score("you are tr4shy") > 0.3 > lexicon.score("plain words") and lexicon.score(None) < 0.3
 
 
+def test_misspelt_words_of_learnt_stems(spark):
+    """Insults and their misspelt forms are made up for the test."""
+    rng = np.random.default_rng(5)
+
+    def text(*more):
+        return " ".join([f"word{i}" for i in rng.integers(0, 300, 12)] + list(more))
+
+    rows = [(i, text(("idiot", "idiots", "scum")[i // 2 % 3] if i % 2 else "scam")) for i in range(900)]
+    new = ["idot", "idxot", "xdiot", "scvm", "scam", "plain"]
+    docs = spark.createDataFrame(rows + [(1000 + i, text(w)) for i, w in enumerate(new)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(docs, labels, "toxic", "doc_id", "text")
+    assert b"idio*" in lexicon.terms or b"idiot*" in lexicon.terms
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).filter("doc_id >= 1000").collect()}
+    assert [found[1000 + i] for i in range(len(new))] == [1, 1, 1, 1, 0, 0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
