@@ -6,7 +6,8 @@ Job options come from the job's keyword parameters, for example
 ``python -m staylens alternative_listings --data DIR --out OUT --listing-id 7
 --date 2024-01-15 --pct-higher 20 --km 3 --k 10``. Reports are written the
 way each report is consumed: small per-city reports as one CSV file with a
-header, keyword and recommendation lists as one tab-separated file, the
+header, map points as CSV in parallel part files, keyword and recommendation
+lists as one tab-separated file, the
 neighbourhood amenity roll-up as text lines (never overwriting), the
 quarantine split as two Parquet tables; the rest as Parquet or, without
 ``--out``, shown on the console.
@@ -30,9 +31,8 @@ JOB_MODULES = [market, people, neighbourhoods, keywords, recommend, quality, scr
 
 # How each job's result leaves the program when --out is given.
 CSV_ONE_FILE = {
-    "map_points_export", "city_avg_price", "city_room_type_avg_price",
-    "city_avg_reviews_per_month", "city_nights_per_year", "city_spend_per_year",
-    "top_guests_by_city",
+    "city_avg_price", "city_room_type_avg_price", "city_avg_reviews_per_month",
+    "city_nights_per_year", "city_spend_per_year", "top_guests_by_city",
 }
 TSV_ONE_FILE = {"listing_keywords", "listing_keywords_keep_empty", "neighbourhood_keywords",
                 "alternative_listings"}
@@ -99,6 +99,8 @@ def run(argv: list[str] | None = None) -> None:
         return
     if args.job in CSV_ONE_FILE:
         write_delimited(df, args.out, sep=",", single_file=True)
+    elif args.job == "map_points_export":
+        write_delimited(df, args.out, sep=",")
     elif args.job in TSV_ONE_FILE:
         write_delimited(df, args.out, sep="\t", single_file=True)
     elif args.job == "neighbourhood_amenities_export":

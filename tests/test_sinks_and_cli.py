@@ -105,3 +105,11 @@ def test_cli_shows_reports(spark, sf_dir, capsys):
     cli.run(["city_list", "--data", sf_dir])
     shown = capsys.readouterr().out
     assert "city_count" in shown and "city" in shown
+
+
+def test_map_points_are_written_in_parallel(spark, sf_dir, tmp_path):
+    listings = spark.read.parquet(f"{sf_dir}/listings.parquet")
+    listings.repartition(3).write.parquet(str(tmp_path / "data/listings.parquet"))
+    cli.run(["map_points_export", "--data", str(tmp_path / "data"), "--out", str(tmp_path / "out")])
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) > 1
+    assert spark.read.csv(str(tmp_path / "out"), header=True, quote='"', escape='"', multiLine=True).count() == listings.count()
