@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import (html_text, lines, mixing, near_vectors, ngram_join, packing, quality, search, toxicity)
-from staylens.llm.common import crc_of_id, read_table
+from staylens.llm import (html_text, lines, mixing, near_vectors, ngram_join, packing, phrases, quality, search,
+                          token_counts, toxicity, whitening)
+from staylens.llm.common import crc_of_id, finite_vectors, read_table
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -86,3 +87,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document enters a mix with sources weighted 3, 1, 2 in turn."""
     mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), mixing.word_count(F.col("text")))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every text in bytes and tokens, and whether it has more than 2048 tokens."""
+    docs = token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_json())
+    return docs.select("doc_id", token_counts.text_bytes("text").alias("n_bytes"), "n_tokens",
+                       (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest uncorrelated components of every vector, one row each.
+
+    Entries are first rounded down to 64ths and moved above zero. The exact deviation
+    is null where it needs more than 64 bits.
+    """
+    vectors = finite_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    white = whitening.whiten(vectors.select("vec_id", whole.alias("vector")), 32)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return white.select("*", parts.alias("place", "part")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that occur at least 100 times."""
+    found = phrases.collocations(read_table(spark, data_dir, "documents"), least=100, most=5, k=2000)
+    return found.withColumnRenamed("group", "lang")
