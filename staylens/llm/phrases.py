@@ -6,11 +6,11 @@ phrase from each position is counted. How often a shorter one occurs is the weig
 that leave it plus the places where a piece of text ends with it. Where one edge carries all
 occurrences of a phrase, the two are one path and the shorter phrase says nothing new.
 
-Most positions can't start a phrase that is frequent enough. Two tables of hashed counts
-of fixed size, one of words and one of neighbouring pairs, show where a phrase
-must stop: a counter is never lower than the count of any word or pair it stands
-for, so nothing frequent is lost. When a corpus outgrows the tables, more phrases
-are counted than needed, and the result stays the same.
+Most positions can't start a phrase that is frequent enough. Three tables of hashed counts
+of fixed size, of words, of neighbouring pairs and of longer phrases made of frequent
+pairs, show where a phrase must stop: a counter is never lower than the count of any
+phrase it stands for, so nothing frequent is lost. When a corpus outgrows the tables, more
+phrases are counted than needed, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from staylens.operators.people import top_per_group
 # A-Z to lower case, tabs to spaces, and every mark that ends a piece of text to a full stop.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 SLICE_BYTES = 4_000_000
-HELD_BUCKETS = 2_000_000
+HELD_BUCKETS = 4_000_000
 
 
 class Words:
@@ -57,6 +57,17 @@ class Words:
         """Hash of every word with the next one."""
         return mix(self.hashes[:-1] * np.uint64(FACTORS[0]) + self.hashes[1:])
 
+    def phrases(self, joined: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(starts, hashes)`` of all phrases of 2 words, of 3 and so on, in which each word is joined to the next."""
+        joined = np.r_[joined, np.zeros(most, bool)]
+        at = np.flatnonzero(joined)
+        key = self.hashes[at]
+        for step in range(1, most):
+            key = mix(key * np.uint64(FACTORS[1]) + self.hashes[at + step])
+            yield at, key
+            on = joined[at + step]
+            at, key = at[on], key[on]
+
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """The texts of a partition, a few megabytes at a time."""
@@ -107,24 +118,20 @@ def _frequent(texts: DataFrame, least: int, bits: int, hashes: Callable[[Words],
     return Filter(flags, bits)
 
 
-def _edges(texts: DataFrame, words: Filter, pairs: Filter, most: int) -> DataFrame:
+def _edges(texts: DataFrame, start: Callable[[Words], np.ndarray], joined: Callable[[Words], np.ndarray],
+           longer: Filter, most: int) -> DataFrame:
     """``(group, phrase, n)``: from each position the longest phrase that may be frequent, counted per slice.
 
     The empty phrase counts all words of a group.
     """
-    filters = texts.sparkSession.sparkContext.broadcast((words, pairs))
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, together = filters.value
         for text in _words(batches):
-            start = text.real & frequent(text.hashes)
-            joined = np.r_[start[:-1] & start[1:] & together(text.pairs()), np.zeros(most, bool)]
-            last, key, going = np.arange(len(start)), text.hashes.copy(), start.copy()
-            for step in range(most - 1):
-                going &= joined[step:step + len(start)]
-                last[going] += 1
-                key[going] = mix(key[going] * np.uint64(FACTORS[1]) + text.hashes[last[going]])
-            at = np.flatnonzero(start)
+            last, key = np.arange(len(text.real)), text.hashes.copy()
+            for words, (at, found) in enumerate(text.phrases(joined(text), most), 2):
+                on = (last[at] == at + words - 2) & (longer(found) if words > 2 else True)
+                last[at[on]] += 1
+                key[at[on]] = found[on]
+            at = np.flatnonzero(start(text))
             _, first, n = np.unique(key[at], return_index=True, return_counts=True)
             at = at[first]
             phrases = [text.data[a:b] for a, b in zip(text.starts[at].tolist(), text.ends[last[at]].tolist())]
@@ -152,11 +159,21 @@ def phrase_counts(docs: DataFrame, least: int, most: int = 5, text: str = "text"
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"))
     words = _frequent(texts, least, bits, lambda w: w.hashes[w.real])
 
+    def start(w: Words) -> np.ndarray:
+        return w.real & words(w.hashes)
+
     def neighbours(w: Words) -> np.ndarray:
-        known = w.real & words(w.hashes)
-        return w.pairs()[known[:-1] & known[1:]]
+        known = start(w)
+        return known[:-1] & known[1:]
+
+    pairs = _frequent(texts, least, bits, lambda w: w.pairs()[neighbours(w)])
+
+    def joined(w: Words) -> np.ndarray:
+        return neighbours(w) & pairs(w.pairs())
 
-    edges = _edges(texts, words, _frequent(texts, least, bits, neighbours), most)
+    longer = _frequent(texts, least, bits, lambda w: np.concatenate(
+        [key for _, key in list(w.phrases(joined(w), most))[1:]] or [w.hashes[:0]]))
+    edges = _edges(texts, start, joined, longer, most)
     # A phrase occurs wherever a counted one starts with it: on an edge that leaves it, or where a piece ends.
     starts = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: _part(1, k))
     return (edges.select("group", "n", F.split("phrase", " ").alias("words")).select("group", "n", F.explode(starts).alias("phrase"))
