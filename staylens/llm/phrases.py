@@ -30,8 +30,9 @@ from staylens.operators.people import top_per_group
 
 # A-Z to lower case, tabs to spaces, and every mark that ends a piece of text to a full stop.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
-SLICE_BYTES = 4_000_000
-HELD_BUCKETS = 4_000_000
+SLICE_BYTES = 2_000_000
+HELD_BUCKETS = 2_000_000
+HELD_PHRASES = 400_000
 
 
 class Words:
@@ -120,26 +121,39 @@ def _frequent(texts: DataFrame, least: int, bits: int, hashes: Callable[[Words],
 
 def _edges(texts: DataFrame, start: Callable[[Words], np.ndarray], joined: Callable[[Words], np.ndarray],
            longer: Filter, most: int) -> DataFrame:
-    """``(group, phrase, n)``: from each position the longest phrase that may be frequent, counted per slice.
+    """``(group, phrase, n)``: from each position the longest phrase that may be frequent, counted.
 
     The empty phrase counts all words of a group.
     """
+    def counted(text: Words) -> Iterator[tuple[tuple[str, bytes], int]]:
+        last, key = np.arange(len(text.real)), text.hashes.copy()
+        for words, (at, found) in enumerate(text.phrases(joined(text), most), 2):
+            on = (last[at] == at + words - 2) & (longer(found) if words > 2 else True)
+            last[at[on]] += 1
+            key[at[on]] = found[on]
+        at = np.flatnonzero(start(text))
+        _, first, n = np.unique(key[at], return_index=True, return_counts=True)
+        at = at[first]
+        for g, a, b, times in zip(text.group[at].tolist(), text.starts[at].tolist(), text.ends[last[at]].tolist(), n.tolist()):
+            yield (text.groups[g], text.data[a:b]), times
+        for g, times in enumerate(np.bincount(text.group[text.real], minlength=len(text.groups)).tolist()):
+            yield (text.groups[g], b""), times
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, bytes], int] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            table = pa.table({"group": pa.array([g for g, _ in held], pa.string()), "n": pa.array(held.values(), pa.int64()),
+                              "phrase": pa.array([p for _, p in held], pa.binary()).cast(pa.string())})
+            yield from table.select(["group", "phrase", "n"]).to_batches(max_chunksize=50_000)
+
         for text in _words(batches):
-            last, key = np.arange(len(text.real)), text.hashes.copy()
-            for words, (at, found) in enumerate(text.phrases(joined(text), most), 2):
-                on = (last[at] == at + words - 2) & (longer(found) if words > 2 else True)
-                last[at[on]] += 1
-                key[at[on]] = found[on]
-            at = np.flatnonzero(start(text))
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            at = at[first]
-            phrases = [text.data[a:b] for a, b in zip(text.starts[at].tolist(), text.ends[last[at]].tolist())]
-            every = np.bincount(text.group[text.real], minlength=len(text.groups))
-            groups = pa.array(text.groups, pa.string()).take(pa.array(np.r_[text.group[at], np.arange(len(every))]))
-            yield pa.RecordBatch.from_arrays(
-                [groups, pa.array(phrases + [b""] * len(every), pa.binary()).cast(pa.string()), pa.array(np.r_[n, every])],
-                ["group", "phrase", "n"])
+            for phrase, n in counted(text):
+                held[phrase] = held.get(phrase, 0) + n
+            if len(held) > HELD_PHRASES:
+                yield from rows()
+                held.clear()
+        yield from rows()
 
     return texts.mapInArrow(emit, "group string, phrase string, n long").groupBy("group", "phrase").agg(F.sum("n").alias("n"))
 
