@@ -164,9 +164,10 @@ def _part(start, length):
 
 def phrase_counts(docs: DataFrame, least: int, most: int = 5, text: str = "text", group: str = "lang",
                   bits: int = 24) -> DataFrame:
-    """``(group, phrase, words, n)``: all phrases of up to ``most`` words that occur ``least`` times in their group.
+    """``(group, phrase, words, n)``: all phrases of 2 to ``most`` words that occur ``least`` times in their group.
 
-    ``words`` is the phrase as an array. The empty phrase counts all words of the group.
+    Their single words are there too, and the empty phrase, which counts all words of
+    the group. ``words`` is the phrase as an array.
     See ``collocations`` for what a word is. ``2 ** bits`` is the number of counters in each table.
     """
     texts = docs.select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("group"),
@@ -185,9 +186,14 @@ def phrase_counts(docs: DataFrame, least: int, most: int = 5, text: str = "text"
     def joined(w: Words) -> np.ndarray:
         return neighbours(w) & pairs(w.pairs())
 
+    def paired(w: Words) -> np.ndarray:
+        beside = joined(w)
+        return np.r_[beside, False] | np.r_[False, beside]
+
+    # Words that belong to no frequent pair can't be part of any phrase that matters.
     longer = _frequent(texts, least, bits, lambda w: np.concatenate(
-        [key for _, key in list(w.phrases(joined(w), most))[1:]] or [w.hashes[:0]]))
-    edges = _edges(texts, start, joined, longer, most)
+        [w.hashes[paired(w)], *(key for _, key in list(w.phrases(joined(w), most))[1:])]))
+    edges = _edges(texts, lambda w: w.real & longer(w.hashes), joined, longer, most)
     # A phrase occurs wherever a counted one starts with it: on an edge that leaves it, or where a piece ends.
     starts = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: _part(1, k))
     return (edges.select("group", "n", F.split("phrase", " ").alias("words")).select("group", "n", F.explode(starts).alias("phrase"))
