@@ -57,6 +57,21 @@ def sphere_cell(lat: Column | str, lon: Column | str, side: float) -> Column:
                     F.floor(z / side).alias("cz"))
 
 
+def touched_cells(lat: Column | str, lon: Column | str, side: float, reach: float) -> Column:
+    """The cubes of ``side`` that hold any point within the straight distance ``reach`` of a point.
+
+    ``reach`` is at most ``side``. A point in the middle of its cube touches that one only.
+    """
+    la, lo = _col(lat) * DEG_TO_RAD, _col(lon) * DEG_TO_RAD
+
+    def along(v: Column) -> Column:
+        return F.array_distinct(F.array(F.floor((v - reach) / side), F.floor((v + reach) / side)))
+
+    xs, ys, zs = along(F.cos(la) * F.cos(lo)), along(F.cos(la) * F.sin(lo)), along(F.sin(la))
+    return F.flatten(F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.transform(
+        zs, lambda z: F.struct(x.alias("cx"), y.alias("cy"), z.alias("cz")))))))
+
+
 def neighbour_cells(cell: Column | str) -> Column:
     """The 27 cubes around and including ``cell``, as an array of the same struct."""
     c = _col(cell)

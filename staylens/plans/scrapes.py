@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import keywords
+from staylens.operators import duplicates, keywords
 from staylens.operators import scrapes as ops
 from staylens.plans.market import PRICE_SQL
+from staylens.plans.recommend import haversine_sql
 from staylens.session import scratch_path
 from staylens.sources import RentalTables
 
@@ -75,3 +76,25 @@ def new_listing_keywords(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     keywords.document_frequency(tables.listings).write.parquet(weights)
     new = ops.new_descriptions(tables.listing_scrapes, tables.listings)
     return ops.keywords_from_weights(new, spark.read.parquet(weights), k)
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of listing ids that offer the same home, by position and description."""
+    return duplicates.duplicate_groups(duplicates.newest_homes(RentalTables(spark, data_dir).listing_scrapes))
+
+
+DUPLICATE_LISTINGS_SQL = f"""
+WITH RECURSIVE newest AS (
+  SELECT DISTINCT ON (id) id, latitude, longitude, regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    replace(lower(description), ',', ' '), '[^-a-z ]', '', 'g'), ' +', ' ', 'g'), '-+', '-', 'g'), '^-', ''), '-$', '') AS text
+  FROM listing_scrapes ORDER BY id, scrape_date DESC, capture_id DESC),
+homes AS (SELECT *, list_distinct(list_filter(string_split(text, ' '), lambda w: w <> '')) AS words FROM newest
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND text IS NOT NULL),
+links AS (
+  SELECT a.id AS a, b.id AS b FROM homes a JOIN homes b ON a.id <> b.id AND abs(a.latitude - b.latitude) < 0.01
+  WHERE {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 0.2
+    AND len(a.words) > 0 AND len(b.words) > 0
+    AND 100 * len(list_intersect(a.words, b.words)) >= 80 * len(list_distinct(list_concat(a.words, b.words)))),
+reached AS (SELECT a AS id, a AS other FROM links UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id
+"""

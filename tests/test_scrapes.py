@@ -11,6 +11,7 @@ CASES = [
     (scrapes.host_price_changes, scrapes.HOST_PRICE_CHANGES_SQL),
     (scrapes.city_market_change, scrapes.CITY_MARKET_CHANGE_SQL),
     (scrapes.booked_stays, scrapes.BOOKED_STAYS_SQL),
+    (scrapes.duplicate_listings, scrapes.DUPLICATE_LISTINGS_SQL),
 ]
 
 
