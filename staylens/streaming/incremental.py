@@ -11,7 +11,9 @@ Result tables written by ``foreachBatch`` are upsert logs: every batch
 appends the rows whose value changed, under ``batch_id=<n>``, and
 ``read_upsert_log`` returns the latest value of each key. Writing only the
 changed rows keeps the cost of a batch proportional to the batch, not to
-the table.
+the table. Every ``FOLD_EVERY`` batches the log is folded into one table under
+``folded/``, so that a reader meets that table and a few batches at most,
+however long the query has run. Older folders are left for the owner to delete.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ from staylens.sources import paths
 from staylens.sources.tables import TEXT_OPTIONS, is_text, read_raw
 
 
+TOP_GUESTS_SCHEMA = "city string, reviewer_id bigint, review_count bigint"
+HOST_INCOME_SCHEMA = "city string, host_id bigint, income double"
+MONTHLY_COUNTS_SCHEMA = "listing_id bigint, month date, review_count bigint"
+FOLD_EVERY = 10
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """The finished ``batch_id=<n>`` sub-folders of ``path``, ascending.
 
@@ -68,26 +76,45 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
     """The current table of an upsert log: the latest row of each key (empty if none yet).
 
-    Grouping puts null keys in one group, so a null city is a key of its own.
+    Grouping puts null keys in one group, so a null city is a key of its own. With
+    ``before`` only batches below that number count.
     """
-    finished = batch_ids(spark, path)
-    if not finished:
+    folded = [n for n in batch_ids(spark, f"{path}/folded") if before is None or n < before][-1:]
+    later = [n for n in batch_ids(spark, path) if (not folded or n > folded[0]) and (before is None or n < before)]
+    parts = [(n, f"{path}/folded/batch_id={n}") for n in folded] + [(n, f"{path}/batch_id={n}") for n in later]
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={n}" for n in finished])
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    log = None
+    for n, folder in parts:
+        rows = spark.read.schema(schema).parquet(folder).withColumn("_batch", F.lit(n))
+        log = rows if log is None else log.unionByName(rows)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _upsert_log_batch(path: str) -> Callable[[DataFrame, int], None]:
+def write_upserts(changed: DataFrame, path: str, batch_id: int, keys: list[str], schema: str) -> None:
+    """Add a batch's changed rows to an upsert log, and fold the log when its turn has come."""
+    _write_batch(changed, path, batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        _write_batch(read_upsert_log(changed.sparkSession, path, keys, schema, before=batch_id + 1), f"{path}/folded", batch_id)
+
+
+def _upsert_log_batch(path: str, keys: list[str], schema: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
-        _write_batch(changed, path, batch_id)
+        write_upserts(changed, path, batch_id, keys, schema)
     return write
 
 
+def start_batches(df: DataFrame, checkpoint: str, trigger: dict | None,
+                  batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand each micro-batch of arriving rows to ``batch`` together with its number."""
+    return _start(df, checkpoint, trigger, "append", batch)
+
+
 def start_host_income(calendar: DataFrame, listings: DataFrame, table_path: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(city, host_id, income)`` current as calendar rows arrive.
@@ -102,7 +129,8 @@ def start_host_income(calendar: DataFrame, listings: DataFrame, table_path: str,
     income = (sold.join(hosts, F.col("listing_id") == F.col("_lid"))
               .groupBy("city", "host_id")
               .agg(F.sum("price").cast("double").alias("income")))
-    return _start(income, checkpoint, trigger, "update", _upsert_log_batch(table_path))
+    return _start(income, checkpoint, trigger, "update",
+                  _upsert_log_batch(table_path, ["city", "host_id"], HOST_INCOME_SCHEMA))
 
 
 def start_monthly_review_counts(reviews: DataFrame, table_path: str, checkpoint: str,
@@ -115,7 +143,8 @@ def start_monthly_review_counts(reviews: DataFrame, table_path: str, checkpoint:
     counts = (reviews.dropDuplicates(["id"])
               .groupBy("listing_id", F.trunc("date", "month").alias("month"))
               .agg(F.count("*").alias("review_count")))
-    return _start(counts, checkpoint, trigger, "update", _upsert_log_batch(table_path))
+    return _start(counts, checkpoint, trigger, "update",
+                  _upsert_log_batch(table_path, ["listing_id", "month"], MONTHLY_COUNTS_SCHEMA))
 
 
 def start_review_landing(reviews: DataFrame, table_path: str, checkpoint: str,

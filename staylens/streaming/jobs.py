@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.session import scratch_path
 from staylens.sources import REVIEW_SCHEMA, CALENDAR_SCHEMA, RentalTables, bind_columns
+from staylens.sources.tables import SCRAPE_SCHEMA
+from staylens.streaming import history
 from staylens.streaming import incremental as inc
-
-TOP_GUESTS_SCHEMA = "city string, reviewer_id bigint, review_count bigint"
-HOST_INCOME_SCHEMA = "city string, host_id bigint, income double"
-MONTHLY_COUNTS_SCHEMA = "listing_id bigint, month date, review_count bigint"
+from staylens.streaming.incremental import HOST_INCOME_SCHEMA, MONTHLY_COUNTS_SCHEMA, TOP_GUESTS_SCHEMA
 
 
 def _reviews_stream(spark: SparkSession, tables: RentalTables) -> DataFrame:
@@ -65,6 +64,27 @@ def reviews_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/reviews")
 
 
+def scrapes_stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's versions with the dates they held, kept current as scrapes arrive."""
+    t = RentalTables(spark, data_dir)
+    root = scratch_path(spark, "scrapes_stream_listing_history")
+    scrapes = bind_columns(inc.read_stream(spark, t.path("listing_scrapes")), SCRAPE_SCHEMA)
+    history.start_listing_history(scrapes, f"{root}/history", f"{root}/checkpoint").awaitTermination()
+    return history.read_listing_history(spark, f"{root}/history")
+
+
+_TRACKED = ", ".join(history.TRACKED)
+LISTING_HISTORY_SQL = f"""
+WITH states AS (SELECT DISTINCT ON (id, scrape_date) id, scrape_date, {_TRACKED}, struct_pack({', '.join(f'{c} := {c}' for c in history.TRACKED)}) AS content
+                FROM listing_scrapes ORDER BY id, scrape_date, capture_id DESC),
+marked AS (SELECT *, CASE WHEN lag(content) OVER w IS NOT DISTINCT FROM content AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS new
+           FROM states WINDOW w AS (PARTITION BY id ORDER BY scrape_date)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY scrape_date) AS version FROM marked),
+spans AS (SELECT *, max(scrape_date) OVER (PARTITION BY id, version) AS last_seen FROM numbered)
+SELECT id, scrape_date AS valid_from, lead(scrape_date) OVER (PARTITION BY id ORDER BY scrape_date) AS valid_to, last_seen, {_TRACKED}
+FROM spans WHERE new = 1
+"""
+
 REVIEWS_MONTHLY_COUNTS_SQL = """
 SELECT listing_id, CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT id) AS review_count
 FROM reviews GROUP BY listing_id, CAST(date_trunc('month', date) AS DATE)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from staylens.plans import people
 from staylens.sources import REVIEW_SCHEMA, CALENDAR_SCHEMA, bind_columns, write_delimited
+from staylens.sources.tables import SCRAPE_SCHEMA
+from staylens.streaming import history
 from staylens.streaming import incremental as inc
 from staylens.streaming import jobs
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -18,6 +20,7 @@ CASES = [
     (jobs.calendar_stream_host_income, people.HOST_INCOME_SQL),
     (jobs.reviews_stream_monthly_counts, jobs.REVIEWS_MONTHLY_COUNTS_SQL),
     (jobs.reviews_stream_dedup, jobs.REVIEWS_DEDUP_SQL),
+    (jobs.scrapes_stream_listing_history, jobs.LISTING_HISTORY_SQL),
 ]
 
 
@@ -110,3 +113,39 @@ def test_stream_of_tab_separated_text(spark, odd_dir, tmp_path):
     write_delimited(reviews.select([F.col(c).cast("string") for c in reviews.columns]), str(tmp_path / "reviews.tsv"), sep="\t")
     landed = jobs.reviews_stream_dedup(spark, str(tmp_path))
     assert_same_rows(rows_of_spark(landed), rows_of_spark(reviews.distinct()))
+
+
+def test_listing_history_from_tab_separated_text(spark, odd_dir, tmp_path):
+    scrapes = spark.read.parquet(f"{odd_dir}/listing_scrapes.parquet").drop("description").withColumn("description", F.lit("same"))
+    write_delimited(scrapes.select([F.col(c).cast("string") for c in scrapes.columns]), str(tmp_path / "listing_scrapes.tsv"), sep="\t")
+    scrapes.write.parquet(str(tmp_path / "stored" / "listing_scrapes.parquet"))
+    text, stored = (jobs.scrapes_stream_listing_history(spark, str(d)) for d in (tmp_path, tmp_path / "stored"))
+    assert_same_rows(rows_of_spark(text), rows_of_spark(stored))
+
+
+def test_listing_history_in_any_order_and_after_a_stop(spark, tmp_path):
+    """Made-up scrapes of two listings, newest first and one at a time, with a stop after each."""
+    def row(capture, day, listing, price, name="Loft"):
+        return (capture, f"2024-0{day}-01", listing, name, 7, "Ann", "Delft", "Private room", price, None, 1, 52.0, 4.4, "{TV}", "a\\b")
+
+    columns = ["capture_id", "scrape_date", "id", "name", "host_id", "host_name", "city", "room_type", "price",
+               "reviews_per_month", "beds", "latitude", "longitude", "amenities", "description", "availability_365"]
+    scrapes = [row(1, 1, 1, "$10"), row(2, 2, 1, "$10"), row(3, 3, 1, "$12"), row(4, 3, 1, "$11"), row(5, 4, 1, "$10"),
+               row(6, 2, 2, None), row(7, 4, 2, None), row(8, 5, 1, "$10")]
+    want = [(1, "2024-01-01", "2024-03-01", "2024-02-01", "$10"), (1, "2024-03-01", "2024-04-01", "2024-03-01", "$11"),
+            (1, "2024-04-01", None, "2024-05-01", "$10"), (2, "2024-02-01", None, "2024-04-01", None)]
+    for name, order in {"forward": scrapes, "backward": scrapes[::-1], "mixed": scrapes[::2] + scrapes[1::2] + scrapes[:3]}.items():
+        landing = tmp_path / name
+        landing.mkdir()
+        table, checkpoint = str(tmp_path / f"{name}-table"), str(tmp_path / f"{name}-checkpoint")
+        schema = ", ".join(f"{c} {SCRAPE_SCHEMA[c]}" for c in columns)
+        for i, s in enumerate(order):
+            typed = spark.createDataFrame([[None if v is None else str(v) for v in (*s, 9)]], ", ".join(f"{c} string" for c in columns))
+            bind_columns(typed, SCRAPE_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+            if i % 3 == 0 or i == len(order) - 1:
+                stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
+                history.start_listing_history(stream, table, checkpoint).awaitTermination()
+        got = history.read_listing_history(spark, table).select("id", "valid_from", "valid_to", "last_seen", "price")
+        assert_same_rows(rows_of_spark(got), want)
+        # The folded table stands in for the batches before it.
+        assert len(inc.batch_ids(spark, f"{table}/folded")) == (1 if len(order) > 9 else 0)
