@@ -1,32 +1,59 @@
 """Nearest labelled listing: predict a listing's neighbourhood from the label of
 the closest other labelled listing.
 
-The search is exact and runs level by level on grids over the unit sphere.
-At a level with radius ``r`` every pending listing compares itself with the
-labelled listings in its own and the 26 surrounding cubes, whose side is the
-chord of ``r``. If the closest one found lies within ``r`` it is the true
-nearest (every point within ``r`` sits in those cubes); otherwise the listing
-waits for the next level, whose radius is at least ``growth`` times larger
-and covers the best distance any waiting listing has found. The last level's
-cubes cover the globe, so every listing is settled. Each level's
-outcome is checkpointed to the shared checkpoint folder, which keeps the
-plan of later levels short.
+The search is exact and runs on nested grids over the unit sphere, each level's cubes
+half as wide as the last one's. A listing whose cube holds two labelled listings has one other
+than itself within the cube's diagonal, so its nearest one lies in the 27 cubes around
+it on the next coarser level. Taking the finest such cube, each listing meets
+about as many labels in a crowded city as in the country.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions import EARTH_RADIUS_KM, haversine_km
-from staylens.functions.geo import chord_side, neighbour_cells, sphere_cell
-from staylens.session import checkpoint_root
+from staylens.functions import haversine_km
+from staylens.functions.geo import neighbour_cells, sphere_cell
+from staylens.operators.people import top_per_group
+
+# The first level's cube holds half the sphere each way, the last one's is about 12 m wide.
+LEVELS = 21
+POINT = ["qid", "qlat", "qlon"]
+
+
+def _side(level: int) -> float:
+    return 2.0 ** (1 - level)
 
 
-def nearest_label(listings: DataFrame, labels: DataFrame, start_km: float = 0.5,
-                  growth: float = 16.0) -> DataFrame:
+def _cells(lat: str, lon: str) -> Column:
+    """The cube of a point on every level, as ``array<struct<level, cell>>``."""
+    return F.array(*[F.struct(F.lit(n).alias("level"), sphere_cell(lat, lon, _side(n)).alias("cell")) for n in range(LEVELS)])
+
+
+def pairs_to_compare(listings: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positioned listings, and each of them with the labelled listings among which its nearest is."""
+    positioned = listings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    labelled = (labels.where(F.col("neighbourhood").isNotNull()).groupBy("id").agg(F.min("neighbourhood").alias("label"))
+                .join(positioned.select("id", "latitude", "longitude"), "id"))
+    # Where several share a position, only the two smallest ids can be anyone's nearest.
+    training = top_per_group(labelled, ["latitude", "longitude"], [F.asc("id")], 2).select(
+        F.col("id").alias("tid"), "label", F.col("latitude").alias("tlat"), F.col("longitude").alias("tlon"))
+    placed = training.select("*", F.explode(_cells("tlat", "tlon")).alias("at")).select("tid", "label", "tlat", "tlon", "at.*")
+    shared = placed.groupBy("level", "cell").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("level", "cell")
+
+    queries = positioned.select(F.col("id").alias("qid"), F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon"))
+    cubes = queries.select("*", F.explode(_cells("qlat", "qlon")).alias("at")).select("qid", "qlat", "qlon", "at.*")
+    finest = cubes.join(shared, ["level", "cell"]).groupBy(*POINT).agg(F.max("level").alias("found"))
+    # Without any such cube there are a few labels at most around the globe, all within the first level's 27 cubes.
+    level = F.greatest(F.coalesce("found", F.lit(0)) - 1, F.lit(0))
+    around = F.get(_cells("qlat", "qlon"), F.col("level"))["cell"]
+    searched = (queries.join(finest, POINT, "left").withColumn("level", level)
+                .select(*POINT, "level", F.explode(neighbour_cells(around)).alias("cell")))
+    return queries, searched.join(placed, ["level", "cell"]).where(F.col("tid") != F.col("qid"))
+
+
+def nearest_label(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """``(id, predicted_neighbourhood, nearest_id, distance_km)`` per positioned listing.
 
     Training rows are labelled listings (non-null label) with both
@@ -34,49 +61,9 @@ def nearest_label(listings: DataFrame, labels: DataFrame, start_km: float = 0.5,
     nearest training listing other than the listing itself wins, ties by
     smaller id. All three outputs are null when no other training row exists.
     """
-    spark = listings.sparkSession
-    checkpoint_root(spark)
-    positioned = listings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    training = (labels.where(F.col("neighbourhood").isNotNull())
-                .groupBy("id").agg(F.min("neighbourhood").alias("label"))
-                .join(positioned.select("id", "latitude", "longitude"), "id")
-                .select(F.col("id").alias("tid"), "label", F.col("latitude").alias("tlat"),
-                        F.col("longitude").alias("tlon")))
-    queries = positioned.select(F.col("id").alias("qid"), F.col("latitude").alias("qlat"),
-                                F.col("longitude").alias("qlon"))
-
-    settled: list[DataFrame] = []
-    pending = queries
-    km = start_km
-    half_globe = math.pi * EARTH_RADIUS_KM
-    while True:
-        last = km >= half_globe
-        side = chord_side(km)
-        t_cells = training.select("*", sphere_cell("tlat", "tlon", side).alias("cell"))
-        q_cells = pending.select("*", F.explode(neighbour_cells(
-            sphere_cell("qlat", "qlon", side))).alias("cell"))
-        pairs = (q_cells.join(t_cells, "cell").where(F.col("tid") != F.col("qid"))
-                 .select("qid", haversine_km("qlat", "qlon", "tlat", "tlon").alias("d"),
-                         "tid", "label"))
-        best = pairs.groupBy("qid").agg(F.min(F.struct("d", "tid", "label")).alias("b"))
-        outcome = pending.join(best, "qid", "left").checkpoint()
-        done = F.col("b").isNotNull() & (F.col("b.d") <= F.lit(km))
-        if last:
-            settled.append(outcome.select("qid", "b"))
-            break
-        settled.append(outcome.where(done).select("qid", "b"))
-        waiting = outcome.where(~done)
-        # A waiting listing that found some candidate has its true nearest
-        # within that candidate's distance, so a radius covering the farthest
-        # such distance settles all of them at the next level.
-        left, farthest = waiting.agg(F.count("*"), F.max("b.d")).first()
-        if left == 0:
-            break
-        pending = waiting.select("qid", "qlat", "qlon")
-        km = max(km * growth, farthest or 0.0)
-
-    found = settled[0]
-    for part in settled[1:]:
-        found = found.unionByName(part)
-    return found.select(F.col("qid").alias("id"), F.col("b.label").alias("predicted_neighbourhood"),
-                        F.col("b.tid").alias("nearest_id"), F.col("b.d").alias("distance_km"))
+    queries, pairs = pairs_to_compare(listings, labels)
+    distance = haversine_km("qlat", "qlon", "tlat", "tlon")
+    best = pairs.groupBy(*POINT).agg(F.min(F.struct(distance.alias("d"), "tid", "label")).alias("b"))
+    return (queries.join(best, POINT, "left")
+            .select(F.col("qid").alias("id"), F.col("b.label").alias("predicted_neighbourhood"),
+                    F.col("b.tid").alias("nearest_id"), F.col("b.d").alias("distance_km")))

@@ -155,3 +155,18 @@ def test_large_feature_uses_a_coarse_level(spark):
     got = {r.id: r.feature_idx for r in spatial.assign_neighbourhoods(pts, feats).collect()}
     # 2 sits in the notch, 3 on the bottom edge, 5 on the notch's vertex.
     assert got == {1: 0, 2: None, 3: None, 4: 0, 5: None}
+
+
+def test_nearest_label_compares_as_much_in_dense_areas(spark):
+    """Four times the made-up listings in one square: each still meets about as many labels."""
+    import numpy as np
+
+    from staylens.operators.nearest import pairs_to_compare
+
+    def met(n):
+        places = np.random.default_rng(3).uniform(0, 0.05, (n, 2)).tolist()
+        listings = spark.createDataFrame([(i, 52 + a, 5 + b) for i, (a, b) in enumerate(places)], "id long, latitude double, longitude double")
+        return pairs_to_compare(listings, listings.selectExpr("id", "'x' AS neighbourhood"))[1].count() / n
+
+    few = met(400)
+    assert met(1600) < 1.5 * few and few < 150
