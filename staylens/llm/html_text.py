@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,11 @@ SAMPLE = 100
 TRAINED_BLOCKS = 40
 PAGES = 100
 
+# Every alternative also ends where the page does, so that unfinished markup is read once only.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|=)*+)(?:>|\Z)""", re.S | re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,6 +44,23 @@ OTHER = ("nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "a
          "share", "social", "related", "recommended", "newsletter", "subscribe", "breadcrumb", "breadcrumbs", "pagination",
          "toolbar", "widget", "copyright", "login", "search", "navigation", "complementary", "contentinfo")
 KNOWN_OTHER = frozenset(OTHER)
+# Words that ids of page parts add to those names, as in "site-footer" or "left-sidebar".
+PLACES = frozenset("site page left right top bottom main box bar wrap wrapper container inner outer area section block "
+                   "primary secondary global bottom list item slot panel body".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+
+def part_names(tag: str, attributes: str) -> list[str]:
+    """Words of an element's class and role, and of its id where that names a part of the page.
+
+    Ids are often made from the text of a heading; "search-for-water" is no search form.
+    """
+    found = []
+    for kind, value in NAMES.findall(attributes):
+        words = [w for w in re.split(r"[^a-z]+", value.lower()) if w]
+        if kind.lower() != "id" or tag not in HEADINGS and all(w in KNOWN_OTHER or w in ARTICLE or w in PLACES for w in words):
+            found += words
+    return found
 
 
 def leaf_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
@@ -50,14 +69,16 @@ def leaf_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     Character references are decoded, and white space becomes one space.
     """
     page = page or ""
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    # Each open element with all names around its content, and the places of the open elements of each tag.
+    stack: list[tuple[str, dict[str, None]]] = []
+    opened: dict[str, list[int]] = defaultdict(list)
     blocks, parts, linked, at = [], [], 0, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(dict.fromkeys(n for _, names in stack for n in names)), text, min(1.0, linked / len(text))))
+            blocks.append((tuple(stack[-1][1]) if stack else (), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -65,9 +86,13 @@ def leaf_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         nonlocal linked
         if text:
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack):
+            if opened["a"]:
                 linked += len(text.strip())
 
+    def end(place: int) -> None:
+        while len(stack) > place:
+            opened[stack.pop()[0]].pop()
+
     for m in MARKUP.finditer(page):
         add(page[at:m.start()])
         at = m.end()
@@ -80,16 +105,16 @@ def leaf_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         if tag not in INLINE:
             close()
         if m[2]:
-            places = [i for i, (name, _) in enumerate(stack) if name == tag]
-            if places:
-                del stack[places[-1]:]
+            if opened[tag]:
+                end(opened[tag][-1])
         elif tag not in EMPTY and not m[4].endswith("/"):
-            if tag in CLOSED_BY_SAME:
-                places = [i for i, (name, _) in enumerate(stack) if name == tag]
-                if places and not any(name in ("ul", "ol", "table", "dl") for name, _ in stack[places[-1]:]):
-                    del stack[places[-1]:]
-            words = [w for x in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", x.lower()) if w] if m[4] else []
-            stack.append((tag, (tag, *words)))
+            if tag in CLOSED_BY_SAME and opened[tag] and not any(
+                    opened[group] and opened[group][-1] > opened[tag][-1] for group in ("ul", "ol", "table", "dl")):
+                end(opened[tag][-1])
+            around = stack[-1][1] if stack else {}
+            new = [n for n in (tag, *part_names(tag, m[4])) if n not in around]
+            opened[tag].append(len(stack))
+            stack.append((tag, around | dict.fromkeys(new) if new else around))
     add(page[at:])
     close()
     return blocks
@@ -219,7 +244,8 @@ def extract_text(pages: DataFrame, page: str = "html", output: str = "text") ->
     sample = pages.filter(source.isNotNull()).select(source.alias("page")).orderBy(F.xxhash64("page")).limit(SAMPLE)
     field = learn([r["page"] for r in sample.collect()])
     others = [c for c in pages.columns if c != output or c == page]
-    kept = pages.select(*[F.col(f"`{c}`") for c in others], source.alias("_page"))
+    whole = max(pages.columns, key=len) + "_"
+    kept = pages.select(*[F.col(f"`{c}`") for c in others], source.alias(whole))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,8 +257,8 @@ def extract_text(pages: DataFrame, page: str = "html", output: str = "text") ->
                     texts.append(" ".join(b[1] for b, label in zip(blocks, field.decode(blocks)) if label))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], names)
 
-    left = kept.drop("_page").schema
+    left = kept.drop(whole).schema
     if page == output:
-        kept, left = kept.drop(page), kept.drop(page, "_page").schema
+        kept, left = kept.drop(page), kept.drop(page, whole).schema
     names = [*left.names, output]
     return kept.mapInArrow(extract, left.add(output, "string"))

@@ -26,25 +26,25 @@ from staylens.llm.common import stored
 from staylens.llm.shingles import shingle_sets
 
 SAMPLE = 20_000
-MAX_CANDIDATES = 50_000
 STEMS = range(4, 8)
 MISSPELT_FROM = 4
 KNOWN_WORDS = 400_000
-WINDOW = 60
 TEXTS = 200
-QUOTES = "\"“”„«»"
-REPORTED = re.compile(r"\b(said|says|wrote|called|quoted?|dijo|sagte|a dit)\b")
-NOT_WORD = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
+WORD = re.compile(r"[^\W_]+")
+# What stands between two quotation marks on a line, or behind one that a reporting verb announces.
+_MARK = "[\"\u201c\u201d\u201e\u00ab\u00bb]"
+_PLAIN = _MARK.replace("[", "[^\n")
+QUOTED = re.compile(rf"\b(?:said|says|wrote|called|quoted?|dijo|sagte|a dit)\b[\s:,]*{_MARK}{_PLAIN}*{_MARK}?|{_MARK}{_PLAIN}*{_MARK}")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; everything in ASCII but letters and digits parts them."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(NOT_WORD).split()
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words; everything but letters and digits of any script parts them."""
+    return WORD.findall((text or "").lower())
 
 
-def _terms(word: bytes) -> list[bytes]:
+def _terms(word: str) -> list[str]:
     """The word itself and its stems, which end in ``*``."""
-    return [word, *(word[:n] + b"*" for n in STEMS if n < len(word))]
+    return [word, *(word[:n] + "*" for n in STEMS if n < len(word))]
 
 
 class TermAutomaton:
@@ -54,20 +54,20 @@ class TermAutomaton:
     they are, so these tell its misspelt words.
     """
 
-    def __init__(self, terms: list[bytes], forms: dict[bytes, int]):
-        self.children: list[dict[int, int]] = [{}]
+    def __init__(self, terms: list[str], forms: dict[str, int]):
+        self.children: list[dict[str, int]] = [{}]
         self.words: dict[int, int] = {}
         self.stems: dict[int, int] = {}
         self.inexact = {0}
         for term, i in [*zip(terms, range(len(terms))), *forms.items()]:
             place, path = 0, []
-            for c in term.removesuffix(b"*"):
+            for c in term.removesuffix("*"):
                 if c not in self.children[place]:
                     self.children[place][c] = len(self.children)
                     self.children.append({})
                 place = self.children[place][c]
                 path.append(place)
-            if term.endswith(b"*"):
+            if term.endswith("*"):
                 self.stems[place] = i
             else:
                 self.words[place] = i
@@ -75,7 +75,7 @@ class TermAutomaton:
                     self.inexact.update(path)
         self.states: dict[frozenset, int] = {}
         self.places: list[frozenset] = []
-        self.steps: list[dict[int, int]] = []
+        self.steps: list[dict[str, int]] = []
         self.start = self._state({(0, 0)})
 
     def _state(self, places: set[tuple[int, int]]) -> int:
@@ -89,7 +89,7 @@ class TermAutomaton:
             self.steps.append({})
         return self.states[key]
 
-    def _step(self, state: int, c: int) -> int:
+    def _step(self, state: int, c: str) -> int:
         found = set()
         for place, edits in self.places[state]:
             if place in self.stems and not edits:
@@ -102,7 +102,7 @@ class TermAutomaton:
                 found.update((child, 1) for child in nearby.values() if child in self.inexact)
         return self._state(found)
 
-    def find(self, word: bytes) -> tuple[int, int] | None:
+    def find(self, word: str) -> tuple[int, int] | None:
         """(number of the term, edits) or None; fewest edits first."""
         state = self.start
         for c in word:
@@ -126,14 +126,14 @@ class Lexicon:
     like misspelt terms and aren't.
     """
 
-    terms: list[bytes]
+    terms: list[str]
     weights: list[tuple[float, float]]
     scale: list[float]
     quoted: float = 0.2
-    forms: dict[bytes, int] = field(default_factory=dict)
-    ordinary: frozenset[bytes] = frozenset()
+    forms: dict[str, int] = field(default_factory=dict)
+    ordinary: frozenset[str] = frozenset()
     automaton: TermAutomaton = field(init=False)
-    known: dict[bytes, tuple[int, int] | None] = field(init=False, default_factory=dict)
+    known: dict[str, tuple[int, int] | None] = field(init=False, default_factory=dict)
 
     def __post_init__(self):
         self.automaton = TermAutomaton(self.terms, self.forms)
@@ -141,7 +141,7 @@ class Lexicon:
     def __reduce__(self):
         return Lexicon, (self.terms, self.weights, self.scale, self.quoted, self.forms, self.ordinary)
 
-    def hits(self, words: set[bytes]) -> dict[bytes, tuple[int, int]]:
+    def hits(self, words: set[str]) -> dict[str, tuple[int, int]]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known, find = self.known, self.automaton.find
@@ -155,7 +155,7 @@ class Lexicon:
         """What the text's terms weigh, together and for its length, and whether some are only quoted."""
         words = words_of(text)
         hits = self.hits(set(words))
-        meant = [hit for w, hit in hits.items() if not only_quoted(text, w.decode("utf-8", "replace"))]
+        meant = [hit for w, hit in hits.items() if not only_quoted(text, w)]
         total = sum(self.weights[term][edits] for term, edits in meant)
         return [1.0, min(total, 20.0), log(1 + total), 100 * total / (len(words) + 50), log(1 + len(words))], len(meant) < len(hits)
 
@@ -180,17 +180,11 @@ def fit_scale(rows: np.ndarray, toxic: np.ndarray, start: list[float], ridge: fl
 
 
 def only_quoted(text: str, word: str) -> bool:
-    """Whether every place of ``word`` has quotation marks on both sides, or one and a reporting verb."""
+    """Whether every place of the whole ``word`` lies within a quotation."""
     text = text.lower()
-    at = text.find(word)
-    found = at >= 0
-    while at >= 0:
-        before, after = text[max(0, at - WINDOW):at], text[at + len(word):at + len(word) + WINDOW]
-        sides = any(q in before for q in QUOTES) + any(q in after for q in QUOTES)
-        if sides < 2 and not (sides and REPORTED.search(before)):
-            return False
-        at = text.find(word, at + len(word))
-    return found
+    quotations = [m.span() for m in QUOTED.finditer(text)]
+    places = re.finditer(rf"(?<![^\W_]){re.escape(word)}(?![^\W_])", text)
+    return bool(quotations) and all(any(a < m.start() < b for a, b in quotations) for m in places)
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
@@ -209,9 +203,9 @@ def _counted(rows: DataFrame, count: Callable[[str], set]) -> DataFrame:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 found.update(count(text))
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
                                          ["term", "n"])
-    return rows.select("text").mapInArrow(tally, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return rows.select("text").mapInArrow(tally, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def _surprise(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
@@ -220,8 +214,8 @@ def _surprise(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
     return 2 * sum(n * log(n / (total * share)) for n, total in ((toxic, all_toxic), (clean, all_clean)) if n)
 
 
-def choose_terms(toxic: dict[bytes, int], clean: dict[bytes, int], all_toxic: int, all_clean: int,
-                 times: float = 6.0) -> list[bytes]:
+def choose_terms(toxic: dict[str, int], clean: dict[str, int], all_toxic: int, all_clean: int,
+                 times: float = 6.0) -> list[str]:
     """Terms at least ``times`` as common in toxic texts, the most telling first, none within another.
 
     A term must surprise more than the luckiest of so many candidates would by chance.
@@ -232,27 +226,27 @@ def choose_terms(toxic: dict[bytes, int], clean: dict[bytes, int], all_toxic: in
         if n / all_toxic >= times * (other + 0.5) / (all_clean + 1):
             surprise = _surprise(n, other, all_toxic, all_clean)
             if surprise >= least:
-                scored.append((-round(surprise, 6), -len(term.removesuffix(b"*")), term.endswith(b"*"), term))
-    chosen: list[bytes] = []
-    stems: set[bytes] = set()
+                scored.append((-round(surprise, 6), -len(term.removesuffix("*")), term.endswith("*"), term))
+    chosen: list[str] = []
+    stems: set[str] = set()
     for *_, term in sorted(scored):
-        bare = term.removesuffix(b"*")
+        bare = term.removesuffix("*")
         within = any(bare[:n] in stems for n in range(1, len(bare) + 1))
-        if not within and not (term.endswith(b"*") and any(c.startswith(bare) for c in chosen)):
+        if not within and not (term.endswith("*") and any(c.startswith(bare) for c in chosen)):
             chosen.append(term)
-            if term.endswith(b"*"):
+            if term.endswith("*"):
                 stems.add(bare)
     return chosen
 
 
-def stem_forms(terms: list[bytes], words: Iterable[bytes]) -> dict[bytes, int]:
+def stem_forms(terms: list[str], words: Iterable[str]) -> dict[str, int]:
     """The words that begin with a stem among ``terms``, with the number of that stem."""
-    stems = {term[:-1]: i for i, term in enumerate(terms) if term.endswith(b"*")}
-    return {w: stems[w[:n]] for w in words for n in STEMS if n < len(w) and not w.endswith(b"*") and w[:n] in stems}
+    stems = {term[:-1]: i for i, term in enumerate(terms) if term.endswith("*")}
+    return {w: stems[w[:n]] for w in words for n in STEMS if n < len(w) and not w.endswith("*") and w[:n] in stems}
 
 
-def weigh_terms(n_terms: int, clean: dict[bytes, int], toxic: dict[bytes, int], all_clean: int,
-                all_toxic: int) -> tuple[list[tuple[float, float]], frozenset[bytes]]:
+def weigh_terms(n_terms: int, clean: dict[str, int], toxic: dict[str, int], all_clean: int,
+                all_toxic: int) -> tuple[list[tuple[float, float]], frozenset[str]]:
     """The evidence of each term, spelt right and misspelt, and the ordinary words near terms.
 
     The counts are of texts by "term edits word". A word near a term is ordinary if
@@ -261,9 +255,9 @@ def weigh_terms(n_terms: int, clean: dict[bytes, int], toxic: dict[bytes, int],
     """
     found, ordinary = Counter(), set()
     for key in clean.keys() | toxic.keys():
-        term, edits, word = key.split(b" ", 2)
+        term, edits, word = key.split(" ", 2)
         n_clean, n_toxic = clean.get(key, 0), toxic.get(key, 0)
-        if edits == b"1" and n_clean > 1 and n_clean * all_toxic >= n_toxic * all_clean:
+        if edits == "1" and n_clean > 1 and n_clean * all_toxic >= n_toxic * all_clean:
             ordinary.add(word)
         else:
             found[int(term), int(edits), 0] += n_clean
@@ -292,23 +286,23 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, t
         return None
     toxic, clean = rows.filter("label = 1"), rows.filter("label = 0")
 
-    def all_terms(text: str) -> set[bytes]:
+    def all_terms(text: str) -> set[str]:
         return {t for w in set(words_of(text)) for t in _terms(w)}
 
     seen = (_counted(toxic, all_terms).filter(F.col("n") >= max(2, 0.002 * sizes[1]))
-            .orderBy(F.desc("n"), "term").limit(MAX_CANDIDATES).collect())
-    in_toxic = {bytes(r["term"]): r["n"] for r in seen}
+            .collect())
+    in_toxic = {r["term"]: r["n"] for r in seen}
     wanted = frozenset(in_toxic)
-    in_clean = {bytes(r["term"]): r["n"] for r in _counted(clean, lambda t: all_terms(t) & wanted).collect()}
+    in_clean = {r["term"]: r["n"] for r in _counted(clean, lambda t: all_terms(t) & wanted).collect()}
     terms = choose_terms(in_toxic, in_clean, sizes[1], sizes[0])
     start = [log(sizes[1] / sizes[0]), 1.0, 0.0, 0.0, 0.0]
     forms = stem_forms(terms, in_toxic)
     unweighted = Lexicon(terms, [(0.0, 0.0)] * len(terms), start, forms=forms)
 
-    def kinds(text: str) -> set[bytes]:
-        return {b"%d %d %s" % (*hit, w if hit[1] else b"") for w, hit in unweighted.hits(set(words_of(text))).items()}
+    def kinds(text: str) -> set[str]:
+        return {f"{hit[0]} {hit[1]} {w if hit[1] else ''}" for w, hit in unweighted.hits(set(words_of(text))).items()}
 
-    counts = [{bytes(r["term"]): r["n"] for r in _counted(part, kinds).collect()} for part in (clean, toxic)]
+    counts = [{r["term"]: r["n"] for r in _counted(part, kinds).collect()} for part in (clean, toxic)]
     weights, ordinary = weigh_terms(len(terms), *counts, sizes[0], sizes[1])
     lexicon = Lexicon(terms, weights, start, forms=forms, ordinary=ordinary)
 

@@ -193,15 +193,47 @@ def test_classifiers_take_odd_rows(spark, docs):
 
 
 def test_misspelt_and_quoted_terms():
-    lexicon = toxicity.Lexicon([b"trashy", b"vequ*"], [(9.0, 4.0), (8.0, 0.0)], [-2.0, 1.0, 0.0, 0.0, 0.0])
+    lexicon = toxicity.Lexicon(["trashy", "vequ*"], [(9.0, 4.0), (8.0, 0.0)], [-2.0, 1.0, 0.0, 0.0, 0.0])
     find = lexicon.automaton.find
-    assert find(b"trashy") == (0, 0) and find(b"vequille") == (1, 0)
-    assert {find(w) for w in (b"trahy", b"tr4shy", b"trasshy", b"trashyy", b"trash")} == {(0, 1)}
-    assert find(b"rashy") is None and find(b"tranhi") is None and find(b"veq") is None and find(b"") is None
+    assert find("trashy") == (0, 0) and find("vequille") == (1, 0)
+    assert {find(w) for w in ("trahy", "tr4shy", "trasshy", "trashyy", "trash")} == {(0, 1)}
+    assert find("rashy") is None and find("tranhi") is None and find("veq") is None and find("") is None
     assert lexicon.score("you are trashy") > 0.9 > 0.3 > lexicon.score('she said "trashy" there')
     assert lexicon.score("you are tr4shy") > 0.3 > lexicon.score("plain words") and lexicon.score(None) < 0.3
 
 
+def test_terms_between_any_marks_and_in_quotations():
+    """A made-up lexicon of one insult."""
+    lexicon = toxicity.Lexicon(["idiot"], [(9.0, 6.0)], [-2.0, 1.0, 0.0, 0.0, 0.0])
+    for text in ("idiot\u2026", "idiot\u2014go", "an\u00a0idiot\u00a0", "idi\u00f6t", '"Hello," you idiot, "bye"', '"idiot" he is an idiot', "\u00abBon\u00bb idiot"):
+        assert lexicon.score(text) > 0.3, text
+    for text in ('he wrote "what an idiot you are" to her', "sie sagte \u201edu idiot\u201c und ging", 'she said: "idiot\nand left', "idiotic plain words"):
+        assert lexicon.score(text) < 0.3, text
+
+
+def test_automaton_equals_edit_distance():
+    rng = np.random.default_rng(7)
+    terms = ["".join(rng.choice(list("ab\u00f6d"), 6)) for _ in range(12)]
+    find = toxicity.Lexicon(terms, [(1.0, 1.0)] * 12, [0.0] * 5).automaton.find
+
+    def near(word, term):
+        if word == term:
+            return 0
+        shorter, longer = sorted((word, term), key=len)
+        if len(word) == len(term):
+            return 1 if sum(x != y for x, y in zip(word, term)) == 1 else 2
+        return 1 if any(longer[:i] + longer[i + 1:] == shorter for i in range(len(longer))) and len(longer) - len(shorter) == 1 else 2
+
+    for _ in range(4000):
+        word = str(rng.choice(terms))
+        for _ in range(rng.integers(0, 3)):
+            i = int(rng.integers(1, len(word)))
+            word = word[:i] + str(rng.choice(["", "a", "\u00f6", "x"])) + word[i + int(rng.integers(0, 2)):]
+        least = min(near(word, t) for t in terms)
+        found = find(word)
+        assert (found[1] if found else 2) == least or word[0] not in {t[0] for t in terms}
+
+
 def test_misspelt_words_of_learnt_stems(spark):
     """Insults and their misspelt forms are made up for the test."""
     rng = np.random.default_rng(5)
@@ -214,7 +246,7 @@ def test_misspelt_words_of_learnt_stems(spark):
     docs = spark.createDataFrame(rows + [(1000 + i, text(w)) for i, w in enumerate(new)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, toxic int")
     lexicon = toxicity.learn_lexicon(docs, labels, "toxic", "doc_id", "text")
-    assert b"idio*" in lexicon.terms or b"idiot*" in lexicon.terms
+    assert "idio*" in lexicon.terms or "idiot*" in lexicon.terms
     found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).filter("doc_id >= 1000").collect()}
     assert [found[1000 + i] for i in range(len(new))] == [1, 1, 1, 1, 0, 0]
 

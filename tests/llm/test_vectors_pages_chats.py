@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import html
+import re
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +81,35 @@ def test_html_text(spark):
     assert got[20].text == got[21].text == got[23].text == "" and len(got) == 16
 
 
+def test_ids_made_from_headings_keep_their_text():
+    """A made-up article whose ids repeat the words of its headings."""
+    field = html_text.learn([PAGE])
+    parts = ["Ice", "Ice is frozen water, as everybody knows.", "Search for water", "The search went on for many years.",
+             "Notice", "A short history is told here for all readers.", "Form of ice", "Ice has many forms in the mountains."]
+    page = PAGE.replace("<article>", """<article><h1>{}</h1><p>{}</p><h2 id="search-for-water">{}</h2><p>{}</p><section id="social-history">
+        <h2 id="notice">{}</h2><p>{}</p></section><h3 id="form-of-ice">{}</h3><p>{}</p>""".format(*parts)) + '<div id="cookie-banner">We use cookies.</div>'
+    blocks = html_text.leaf_blocks(page)
+    kept = [text for (_, text, _), label in zip(blocks, field.decode(blocks)) if label]
+    assert kept[:8] == parts and kept[-1] == "Second & last part of the text."
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "<div>x", '<a href="x ', "<!a ", "<p class=a>x", "<script>", "</div>", "<a =", "<ul><li>x"])
+def test_broken_pages_end_soon(part):
+    began = time.process_time()
+    html_text.leaf_blocks(part * (500_000 // len(part)))
+    assert time.process_time() - began < 10
+
+
+def test_text_of_real_pages_is_their_article(spark, sf_dir):
+    """Compared with what lies between the article tags, without any learning."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").withColumn("_page", F.lit(1))
+    inline = r"</?(?:b|i|em|a|span|strong|u|code)\b[^>]*>"
+    for r in html_text.extract_text(pages).collect():
+        found = re.search(r"<article[^>]*>(.*?)</article>", r.html or "", re.S)
+        plain = html.unescape(re.sub(r"<[^>]+>", " ", re.sub(inline, "", found[1]))) if found else ""
+        assert r.text == " ".join(plain.split())
+
+
 def test_other_layouts():
     field = html_text.learn([PAGE])
     page = PAGE.replace("<article>", '<div class="content">').replace("</article>", '<div class="comments"><p>I agree with all.</p></div></div>')
