@@ -162,10 +162,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id
     back empty. Each row counts as a document, so ten copies of a row lose all
     their lines. Columns already named like the two new ones are replaced.
     """
+    of = max(docs.columns, key=len) + "_"
     drops = (shared_lines(docs, min_docs, doc_id, text).groupBy("id")
-             .agg(F.collect_set("key").alias("keys")).select(F.col("id").alias("_of"), F.col("keys").alias("_drop")))
+             .agg(F.collect_set("key").alias("keys")).select(F.col("id").alias(of), F.col("keys").alias(of + "drop")))
     docs = docs.drop("n_lines", "n_dropped")
-    joined = docs.join(drops, F.col(f"`{doc_id}`").eqNullSafe(F.col("_of")), "left").drop("_of")
+    joined = docs.join(drops, F.col(f"`{doc_id}`").eqNullSafe(F.col(f"`{of}`")), "left").drop(of)
     at = docs.columns.index(text)
     names = [*docs.columns, "n_lines", "n_dropped"]
 

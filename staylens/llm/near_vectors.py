@@ -116,27 +116,11 @@ def _compare(cosine: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id",
-                 embedding: str = "embedding") -> DataFrame:
-    """Link vectors with a cosine of at least ``cosine`` and group what hangs together.
-
-    Returns per input row: vec_id (long), n_links, component_id (the smallest id
-    reachable by links, itself included) and kept (whether that is its own id).
-    Vectors that are null, empty or zero or hold null or non-finite components
-    link with nothing, nor do those whose length isn't the most frequent one.
-    Repeated ids count as one vector each when links are counted. Rows with a
-    null id are left out, and other columns are ignored.
-    """
-    spark = vectors.sparkSession
-    rows = finite_vectors(vectors, vec_id, embedding).filter(F.exists("embedding", lambda x: x != 0))
-    everyone = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id")).filter("vec_id is not null")
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if not sizes:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                               F.lit(True).alias("kept"))
-    rows = rows.filter(F.size("embedding") == sizes["size"])
+def _links(rows: DataFrame, count: int, cosine: float) -> DataFrame:
+    """``(vec_id, links, tie)`` for ``count`` vectors of one length: links found in one cell, and an id they lead to."""
+    spark = rows.sparkSession
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    bits = max(0, int(np.ceil(np.log2(sizes["count"] / BUCKET))))
+    bits = max(0, int(np.ceil(np.log2(count / BUCKET))))
     index = spark.sparkContext.broadcast(HammingTables(unit_rows(sample["embedding"]), bits, cosine))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +141,25 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("nth", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
                      "vec_id", "embedding", "keys"))
-    found = stored(cells.groupBy("nth", "key", "i", "j").applyInArrow(_compare(cosine), "vec_id long, links long, tie long"))
+    return stored(cells.groupBy("nth", "key", "i", "j").applyInArrow(_compare(cosine), "vec_id long, links long, tie long"))
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id",
+                 embedding: str = "embedding") -> DataFrame:
+    """Link vectors with a cosine of at least ``cosine`` and group what hangs together.
+
+    Returns per input row: vec_id (long), n_links, component_id (the smallest id
+    reachable by links, itself included) and kept (whether that is its own id).
+    Vectors that are null, empty or zero or hold null or non-finite components
+    link with nothing; others only with vectors of their own length.
+    Repeated ids count as one vector each when links are counted. Rows with a
+    null id are left out, and other columns are ignored.
+    """
+    rows = finite_vectors(vectors, vec_id, embedding).filter(F.exists("embedding", lambda x: x != 0))
+    everyone = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id")).filter("vec_id is not null")
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, tie long")
+    for length in rows.groupBy(F.size("embedding").alias("size")).count().filter("count > 1").collect():
+        found = found.unionByName(_links(rows.filter(F.size("embedding") == length["size"]), length["count"], cosine))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = components(found, "vec_id", "tie").withColumnRenamed("id", "vec_id")
     return (everyone.join(links, "vec_id", "left").join(groups, "vec_id", "left")

@@ -2,8 +2,8 @@
 
 Each partition packs its own pieces best-fit, longest first. Bins that are
 nearly full are done. The others travel on as items of the next round, in which
-fewer partitions pack them again, until one task's worth is left or a round no
-longer joins any of them.
+fewer partitions pack them again, until one task's worth is left or a round joins
+fewer than one in fifty of them.
 """
 
 from __future__ import annotations

@@ -81,24 +81,9 @@ def _collect(block, cutoff: np.ndarray, scale: float, parts: int) -> Callable:
     return collect
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 1024.0, parts: int = 2,
-          block_rows: int = 8_192, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
-    """The k rows with the highest inner product for every query row, as query_id, rank, vec_id, score.
-
-    Components become ``floor(scale * x)``; scores are exact below 2^53. A row
-    never finds its own id. Ties go to the smaller id, and a query with fewer
-    than k others gets them all. Vectors that are null, empty or hold null or
-    non-finite components take no part, nor do those whose length differs from
-    that of the first query. ``block_rows`` bounds the queries that are sent to
-    the tasks at once.
-    """
-    spark = vectors.sparkSession
-    rows = finite_vectors(vectors, vec_id, embedding)
-    asked = stored(finite_vectors(queries, vec_id, embedding).repartitionByRange("vec_id"))
-    width = asked.select(F.size("embedding").alias("n"), "vec_id").agg(F.min_by("n", "vec_id")).first()[0]
-    if not width:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows, asked = (x.filter(F.size("embedding") == width) for x in (rows, asked))
+def _top_k(rows: DataFrame, asked: DataFrame, k: int, scale: float, parts: int, block_rows: int) -> DataFrame:
+    """The best rows for each query, all vectors being of one length."""
+    spark = rows.sparkSession
     results = None
     after = None
     while True:
@@ -128,3 +113,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
         safe.unpersist()
         results = found if results is None else results.unionByName(found)
     return results
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 1024.0, parts: int = 2,
+          block_rows: int = 8_192, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+    """The k rows with the highest inner product for every query row, as query_id, rank, vec_id, score.
+
+    Components become ``floor(scale * x)``; scores are exact below 2^53. A row
+    never finds its own id. Ties go to the smaller id, and a query with fewer
+    than k others gets them all. Vectors that are null, empty or hold null or
+    non-finite components take no part; others meet those of their own length.
+    Repeated rows are hits of their own. ``block_rows`` bounds the queries that are sent to
+    the tasks at once.
+    """
+    spark = vectors.sparkSession
+    rows = finite_vectors(vectors, vec_id, embedding)
+    asked = stored(finite_vectors(queries, vec_id, embedding).repartitionByRange("vec_id"))
+    results = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for length in asked.select(F.size("embedding").alias("size")).distinct().collect():
+        same = F.size("embedding") == length["size"]
+        results = results.unionByName(_top_k(rows.filter(same), asked.filter(same), k, scale, parts, block_rows))
+    return results

@@ -271,3 +271,9 @@ def test_jobs_digest_whole_tables(spark, sf_dir):
     packed = jobs.packed_sequences(spark, sf_dir)
     assert packed.select("doc_id").distinct().count() == n
     assert zlib.crc32(b"") == 0 and dict(packed.dtypes)["ids_crc32"] == "bigint"
+
+
+def test_line_removal_keeps_other_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, "same\nown %d" % i, "a", "b") for i in range(10)], "doc_id long, text string, _of string, _drop string")
+    got = lines.drop_shared_lines(rows, 10).collect()
+    assert {(r.text, r._of, r["_drop"]) for r in got} == {(f"own {i}", "a", "b") for i in range(10)}

@@ -145,3 +145,13 @@ def test_preferences(spark):
     plan = preferences.format_preferences(rows)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert preferences.format_preferences(rows.limit(0)).count() == 0 and F.col("x") is not None
+
+
+def test_every_vector_length_counts(spark):
+    """Made-up vectors of two lengths: each meets those of its own."""
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0])],
+                                 "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(rows).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (0, 4), 5: (1, 3), 6: (0, 6)}
+    best = search.top_k(rows, rows.filter("vec_id in (1, 3)"), 2, 1.0).collect()
+    assert sorted(map(tuple, best)) == [(1, 1, 2, 1), (3, 1, 5, 2), (3, 2, 4, 0)]
