@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the
 stage before it kept. All but the last return the columns of documents.
+
+Null and repeated ids are allowed: where a stage looks a document up again, it goes by a
+hash of the whole row. Null texts count as empty. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -26,17 +29,28 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a hash of their whole row, and the name of that column. Equal rows share it."""
+    key = max(docs.columns, key=len) + "_key"
+    return docs.withColumn(key, F.xxhash64(*docs.columns)), key
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.ngram_components(docs, width=5, similarity=0.8)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of equal rows."""
+    keyed, key = with_row_key(docs)
+    groups = ngram_join.ngram_components(keyed, doc_id=key, width=5, similarity=0.8)
+    first = groups.filter(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
-    mix = mixing.mix_sources(docs, mixing.word_count(F.col("text"))).filter("copies > 0")
-    copies = mix.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    mix = mixing.mix_sources(keyed, mixing.word_count(F.col("text")), doc_id=key)
+    # Equal rows share a key; each of them is a document with copies of its own.
+    copies = mix.groupBy(key).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    copies = copies.select(key, F.explode(F.sequence(F.lit(1).cast(copies.schema["copies"].dataType), "copies")).alias("copy"))
+    return keyed.join(copies, key).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
