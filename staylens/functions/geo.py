@@ -49,7 +49,7 @@ def chord_side(km: float) -> float:
     return 2 * math.sin(half_angle) * (1 + 1e-6) + 1e-12
 
 
-def sphere_cell(lat: Column | str, lon: Column | str, side: float) -> Column:
+def sphere_cell(lat: Column | str, lon: Column | str, side: float | Column) -> Column:
     """The grid cube ``struct<cx, cy, cz>`` holding a point on the unit sphere."""
     la, lo = _col(lat) * DEG_TO_RAD, _col(lon) * DEG_TO_RAD
     x, y, z = F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)

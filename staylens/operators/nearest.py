@@ -47,9 +47,9 @@ def pairs_to_compare(listings: DataFrame, labels: DataFrame) -> tuple[DataFrame,
     finest = cubes.join(shared, ["level", "cell"]).groupBy(*POINT).agg(F.max("level").alias("found"))
     # Without any such cube there are a few labels at most around the globe, all within the first level's 27 cubes.
     level = F.greatest(F.coalesce("found", F.lit(0)) - 1, F.lit(0))
-    around = F.get(_cells("qlat", "qlon"), F.col("level"))["cell"]
     searched = (queries.join(finest, POINT, "left").withColumn("level", level)
-                .select(*POINT, "level", F.explode(neighbour_cells(around)).alias("cell")))
+                .withColumn("cell", sphere_cell("qlat", "qlon", F.pow(F.lit(2.0), 1 - F.col("level"))))
+                .select(*POINT, "level", F.explode(neighbour_cells("cell")).alias("cell")))
     return queries, searched.join(placed, ["level", "cell"]).where(F.col("tid") != F.col("qid"))
 
 

@@ -42,7 +42,10 @@ def city_changes(scrapes: DataFrame) -> DataFrame:
     over listings present at both dates with both values.
     """
     dates = scrapes.agg(F.min("scrape_date").alias("first"), F.max("scrape_date").alias("last"))
-    states = listing_states(scrapes, "city", "price", "availability_365").crossJoin(F.broadcast(dates))
+    # Only rows of the two dates are reduced to states and shuffled.
+    ends = F.broadcast(dates.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("scrape_date")))
+    states = (listing_states(scrapes.join(ends, "scrape_date", "left_semi"), "city", "price", "availability_365")
+              .crossJoin(F.broadcast(dates)))
     row = F.struct("city", price_value("price").alias("price"), F.col("availability_365").alias("free"))
     pairs = states.groupBy("id").agg(F.max(F.when(F.col("scrape_date") == F.col("first"), row)).alias("old"),
                                      F.max(F.when(F.col("scrape_date") == F.col("last"), row)).alias("new"))
