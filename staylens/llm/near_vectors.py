@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.common import finite_vectors, stored
-from staylens.llm.components import components
+from staylens.operators.groups import components
 
 SAMPLE = 10_000
 BUCKET = 256

@@ -34,8 +34,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from staylens.llm.common import stored
-from staylens.llm.components import components
 from staylens.llm.shingles import shingle_sets
+from staylens.operators.groups import components
 
 EXTRA = 0.05
 SHORT_LIST = 32

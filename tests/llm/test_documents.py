@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import jobs, lines, mixing, ngram_join, packing, quality, toxicity
-from staylens.llm.components import components
+from staylens.operators.groups import components
 from staylens.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, n_lines string, id string, label string"
