@@ -24,8 +24,8 @@ DEFAULT_MAX_HOT_KEYS = 1000
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``, the figure Spark's own broadcast
-    choice uses. For file scans it is the file size scaled to the columns read;
-    filters do not lower it, so the true size is not larger. -1 when the
+    choice uses. For file scans it is the size of the compressed files scaled to the columns
+    read, so the decoded rows can take several times as much. -1 when the
     session offers no estimate, which rules out the broadcast."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,6 +3,7 @@ shared checkpoint folder that jobs use to cut lineage or keep stream state."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is never replaced; on a cluster it must name storage that every
-    executor can reach. A session without it gets a fresh folder beside its
-    warehouse (``spark.sql.warehouse.dir``), on the same file system, which is
+    executor can reach, and a session without it is refused there. A local session gets
+    a fresh folder beside its warehouse (``spark.sql.warehouse.dir``), which is
     then recorded on the session.
     """
     sc = spark.sparkContext
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}-checkpoints/{uuid.uuid4().hex}"
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
