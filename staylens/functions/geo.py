@@ -60,7 +60,7 @@ def sphere_cell(lat: Column | str, lon: Column | str, side: float | Column) -> C
 def touched_cells(lat: Column | str, lon: Column | str, side: float, reach: float) -> Column:
     """The cubes of ``side`` that hold any point within the straight distance ``reach`` of a point.
 
-    ``reach`` is at most ``side``. A point in the middle of its cube touches that one only.
+    ``reach`` is at most half of ``side``. A point in the middle of its cube touches that one only.
     """
     la, lo = _col(lat) * DEG_TO_RAD, _col(lon) * DEG_TO_RAD
 

@@ -1,8 +1,7 @@
 """Host and guest reports: income, top hosts and guests, per-person summaries.
 
-Reviews meet listings through ``join_facts_to_dimension``: listings holding
-a large share of the reviews are joined through a small broadcast, the rest
-through an ordinary join, so no hot listing pins one task. Calendar rows are
+Reviews meet listings through ``join_facts_to_dimension``: the reviews of a listing
+that holds a large share of them are dealt over many tasks, so no hot listing pins one task. Calendar rows are
 first reduced to one row per listing (sold nights), which bounds every key.
 """
 
@@ -122,7 +121,7 @@ def guest_activity(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
     l = listings.select(F.col("id").alias("_lid"), "city", price_value("price").alias("price"))
-    joined = join_facts_to_dimension(pairs, l, "listing_id", "_lid", "left")
+    joined = join_facts_to_dimension(pairs, l, "listing_id", "_lid", "left", counted=reviews)
     return joined.groupBy("reviewer_id").agg(
         F.sum("n").alias("review_count"),
         F.count("*").alias("listing_count"),

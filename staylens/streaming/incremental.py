@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions import price_value
 from staylens.operators.people import top_per_group
+from staylens.operators.skew import join_stream_to_dimension
 from staylens.sources import paths
 from staylens.sources.tables import TEXT_OPTIONS, is_text, read_raw
 
@@ -125,8 +126,8 @@ def start_host_income(calendar: DataFrame, listings: DataFrame, table_path: str,
     """
     hosts = listings.select(F.col("id").alias("_lid"), "city", "host_id",
                             price_value("price").alias("price"))
-    sold = calendar.where(F.col("available") == "f").select("listing_id")
-    income = (sold.join(hosts, F.col("listing_id") == F.col("_lid"))
+    sold = calendar.where(F.col("available") == "f").select("listing_id", "date")
+    income = (join_stream_to_dimension(sold, hosts, "listing_id", "_lid", ["date"])
               .groupBy("city", "host_id")
               .agg(F.sum("price").cast("double").alias("income")))
     return _start(income, checkpoint, trigger, "update",
@@ -172,8 +173,8 @@ def start_top_guests(reviews: DataFrame, listings: DataFrame, table_path: str,
     counts and writes the new top table under ``batch_id=<n>``.
     """
     cities = listings.select(F.col("id").alias("_lid"), "city")
-    counts = (reviews.select("listing_id", "reviewer_id")
-              .join(cities, F.col("listing_id") == F.col("_lid"))
+    counts = (join_stream_to_dimension(reviews.select("listing_id", "reviewer_id"), cities, "listing_id", "_lid",
+                                       ["reviewer_id"])
               .groupBy("city", "reviewer_id").agg(F.count("*").alias("review_count")))
     keys = ["city", "reviewer_id"]
 

@@ -2,10 +2,13 @@
 calendar rows, with broadcasts switched off so every join shuffles and the
 hot listing lands in one join partition."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import keywords, people
+from staylens.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql
 
 TABLES = ["listings", "calendar", "reviews", "neighbourhoods", "neighbourhood_labels",
@@ -51,9 +54,18 @@ CASES = [
     (people.reviews_with_listings, people.REVIEWS_WITH_LISTINGS_SQL),
     (people.daily_availability_by_city, people.DAILY_AVAILABILITY_BY_CITY_SQL),
     (keywords.review_keywords, keywords.REVIEW_KEYWORDS_SQL),
+    (streaming.reviews_stream_top_guests, people.TOP_GUESTS_BY_CITY_SQL),
+    (streaming.calendar_stream_host_income, people.HOST_INCOME_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_hot_listing(spark, skewed_dir, shuffle_joins, job, sql):
     assert_same_rows(rows_of_spark(job(spark, skewed_dir)), rows_of_sql(duck_for(skewed_dir), sql))
+
+
+def test_guest_activity_reads_reviews_in_full_once(spark, skewed_dir, shuffle_joins):
+    plan = people.guest_activity(spark, skewed_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*reviews\.parquet", plan)
+    columns = sorted(sorted(re.sub(r"#\d+L?", "", c) for c in s.split(",")) for s in scans)
+    assert [c for c in columns if c != ["listing_id"]] == [["date", "listing_id", "reviewer_id"]]

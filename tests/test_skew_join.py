@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.skew import hot_keys, join_facts_to_dimension
+from staylens.operators.skew import hot_keys, join_facts_to_dimension, join_stream_to_dimension
 from tests.conftest import rows_of_spark
 
 
@@ -32,3 +32,13 @@ def test_hot_keys_are_bounded(spark):
     facts = spark.createDataFrame([(i % 7,) for i in range(700)] + [(0,)] * 300, "k long")
     assert sorted(r.k for r in hot_keys(facts, "k", 3).collect()) == [0]
     assert hot_keys(facts, "k", 100).count() <= 100
+
+
+def test_hot_keys_are_dealt_over_tasks(spark, join_path):
+    """A made-up key with 900 of 1000 rows is cut into pieces of a twentieth of them, and no row is lost or repeated."""
+    facts = spark.createDataFrame([(1, i) for i in range(900)] + [(i, i) for i in range(2, 102)], "k long, v long")
+    assert [(r.k, r.pieces) for r in hot_keys(facts, "k", 20).collect()] == [(1, 18)]
+    dims = spark.createDataFrame([(i, str(i)) for i in range(102)], "dk long, name string")
+    for arriving in (join_facts_to_dimension(facts, dims, "k", "dk", max_hot_keys=20),
+                     join_stream_to_dimension(facts, dims, "k", "dk", ["v"], copies=4)):
+        assert arriving.columns == ["k", "v", "dk", "name"] and arriving.where("name = k").count() == 1000
