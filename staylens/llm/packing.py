@@ -1,9 +1,10 @@
 """Best-fit packing of token sequences by hierarchical merging of partly filled bins.
 
-Each partition packs its own pieces best-fit, longest first. Bins that are
-nearly full are done. The others travel on as items of the next round, in which
-fewer partitions pack them again, until one task's worth is left or a round joins
-fewer than one in fifty of them.
+Each partition packs its own pieces best-fit, longest first. That leaves it at most
+one bin that is half full or less, and every further joining of two bins needs such
+a bin. So only these bins, and as many of the emptiest others to go with them, travel on as
+items of the next round. All others are done. Rounds end when one task has packed
+all that is left or nothing left fits together.
 """
 
 from __future__ import annotations
@@ -167,14 +168,28 @@ def _merge(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return merge
 
 
-def pack(pieces: DataFrame, capacity: int, length: str = "length", full: float = 0.995,
-         task_rows: int = 10_000) -> DataFrame:
+def joinable(counts: np.ndarray) -> int:
+    """The fill up to which bins go on to the next round; 0 if no two bins fit together.
+
+    ``counts[f]`` is the number of bins filled to ``f``; its last place is the capacity.
+    """
+    capacity = len(counts) - 1
+    half = capacity // 2
+    small = counts[:half + 1].sum()
+    if not small:
+        return 0
+    partners = np.cumsum(counts[half + 1:])
+    emptiest = half + 1 + min(int(np.searchsorted(partners, small)), len(partners) - 1)
+    limit = min(emptiest, capacity - int(np.flatnonzero(counts)[0]))
+    return limit if counts[:limit + 1].sum() > 1 else 0
+
+
+def pack(pieces: DataFrame, capacity: int, length: str = "length", task_rows: int = 10_000) -> DataFrame:
     """Put every row into a sequence of at most ``capacity``, in as few sequences as best fit finds.
 
     Returns all columns plus sequence_id (any distinct longs) and offset (the
     row's start in its sequence, gapless from 0). Lengths run from 1 to
-    ``capacity``. Bins filled to ``full`` of the capacity are closed at once;
-    ``task_rows`` bounds the bins that one task merges after the first round.
+    ``capacity``. ``task_rows`` is about the number of bins that one task merges after the first round.
     Columns already named like the two new ones are replaced.
     """
     plain = pieces.drop("sequence_id", "offset")
@@ -183,19 +198,19 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", full: float =
                          F.col(f"`{length}`").cast("long").alias("fill"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in items.schema])
     merge = _merge(capacity)
-    open_bins = stored(items.mapInArrow(merge, schema))
+    bins = stored(items.mapInArrow(merge, schema))
     done: list[DataFrame] = []
-    before = None
-    while True:
-        done.append(open_bins.filter(F.col("fill") >= full * capacity))
-        rest = open_bins.filter(F.col("fill") < full * capacity)
-        count = rest.count()
-        if count <= 1 or before == 1 or (before and count > 0.98 * before):
+    tasks = 0
+    while tasks != 1:
+        counts = np.zeros(capacity + 1, np.int64)
+        for row in bins.groupBy("fill").agg(F.count("*").alias("n")).collect():
+            counts[row.fill] = row.n
+        limit = joinable(counts)
+        if not limit:
             break
-        tasks = -(-count // task_rows)
-        open_bins = stored(rest.repartition(tasks).mapInArrow(merge, schema))
-        before = count if tasks > 1 else 1
-    bins = rest
+        done.append(bins.filter(F.col("fill") > limit))
+        tasks = -(-int(counts[:limit + 1].sum()) // task_rows)
+        bins = stored(bins.filter(F.col("fill") <= limit).repartition(tasks).mapInArrow(merge, schema))
     for part in done:
         bins = bins.unionByName(part)
     return (bins.withColumn("sequence_id", F.monotonically_increasing_id())

@@ -133,6 +133,21 @@ def test_packing_round_trip(docs):
     assert len(sequences) <= 1.02 * in_one_task + 1
 
 
+@pytest.mark.parametrize("partitions, task_rows", [(40, 10_000), (40, 7), (3, 2)])
+def test_packing_over_many_tasks_fills_sequences(spark, partitions, task_rows):
+    """Made-up lengths, from tiny to full: hardly more sequences than their total needs, and no two left that fit together."""
+    lengths = np.random.default_rng(3).integers(1, 101, 900) // np.array([1, 2, 9] * 300) + 1
+    rows = spark.createDataFrame([(i, int(min(n, 100))) for i, n in enumerate(lengths)], "id long, length long").repartition(partitions)
+    packed = packing.pack(rows, 100, task_rows=task_rows).collect()
+    assert sorted(r.id for r in packed) == list(range(900))
+    fills = Counter()
+    for r in packed:
+        fills[r.sequence_id] += r.length
+    least = sorted(fills.values())
+    assert least[-1] <= 100 and least[0] + least[1] > 100
+    assert len(fills) <= 1.1 * packing.best_fit(np.minimum(lengths, 100), 100).max() + 2
+
+
 def test_mixing(docs):
     whole = mixing.mix_sources(docs, mixing.word_count(F.col("text"))).collect()
     assert len(whole) == docs.count() and all(r.taken in (0, r.size, 2 * r.size) for r in whole)
