@@ -6,7 +6,8 @@ share a key in any table are compared in full. Tables are added until a pair
 that lies exactly at the threshold is missed with a probability of at most
 ``MISS``, measured with such pairs around the sample; closer pairs are missed
 less. Crowded buckets are cut into blocks, and every two blocks meet. Pairs are
-counted where they are found and never leave their task.
+counted where they are found and never leave their task. Equal vectors are one
+vector with a number of members in all of this, so that copies cost nothing.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.common import finite_vectors, stored
 from staylens.operators.groups import components
+from staylens.operators.skew import join_facts_to_dimension
 
 SAMPLE = 10_000
 BUCKET = 256
@@ -100,6 +102,7 @@ def _compare(cosine: float):
         order = np.argsort(ids, kind="stable")
         keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
         rows, ids, blocks = unit_rows(table["embedding"])[order], ids[order], blocks[order]
+        members = table["members"].to_numpy()[order]
         one = blocks == table["i"][0].as_py()
         left, right = np.flatnonzero(one), np.flatnonzero(~one)
         within = table["i"][0].as_py() == table["j"][0].as_py()
@@ -110,14 +113,16 @@ def _compare(cosine: float):
         new = (a < b) if within else np.ones(len(a), bool)
         new &= ~(keys[a, :nth[0]] == keys[b, :nth[0]]).any(1)
         a, b = a[new], b[new]
-        links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, a, members[b])
+        np.add.at(links, b, members[a])
         some = links > 0
         return pa.table({"vec_id": ids[some], "links": links[some], "tie": ids[connected(len(ids), a, b)][some]})
     return compare
 
 
 def _links(rows: DataFrame, count: int, cosine: float) -> DataFrame:
-    """``(vec_id, links, tie)`` for ``count`` vectors of one length: links found in one cell, and an id they lead to."""
+    """``(vec_id, links, tie)`` for ``count`` different vectors of one length: links found in one cell, and an id they lead to."""
     spark = rows.sparkSession
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
     bits = max(0, int(np.ceil(np.log2(count / BUCKET))))
@@ -129,10 +134,10 @@ def _links(rows: DataFrame, count: int, cosine: float) -> DataFrame:
                 keys = index.value.keys(unit_rows(batch["embedding"])).astype(np.int32)
                 ends = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))],
-                                                 ["vec_id", "embedding", "keys"])
+                                                 ["vec_id", "members", "embedding", "keys"])
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    coded = stored(rows.mapInArrow(encode, f"vec_id long, embedding {kind}, keys array<int>"))
+    coded = stored(rows.mapInArrow(encode, f"vec_id long, members long, embedding {kind}, keys array<int>"))
     entries = coded.select("*", F.posexplode("keys").alias("nth", "key"))
     crowds = (coded.select(F.posexplode("keys").alias("nth", "key")).groupBy("nth", "key").agg(F.count("*").alias("n"))
               .filter(F.col("n") > BLOCK).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).drop("n"))
@@ -140,10 +145,15 @@ def _links(rows: DataFrame, count: int, cosine: float) -> DataFrame:
              .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("nth", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                     "vec_id", "embedding", "keys"))
+                     "vec_id", "members", "embedding", "keys"))
     return stored(cells.groupBy("nth", "key", "i", "j").applyInArrow(_compare(cosine), "vec_id long, links long, tie long"))
 
 
+def _content(embedding: str) -> Column:
+    """Two hashes of 64 bits, which stand for a vector where equal ones are put together."""
+    return F.struct(F.xxhash64(embedding).alias("a"), F.xxhash64(F.lit(1), embedding).alias("b"))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id",
                  embedding: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group what hangs together.
@@ -152,17 +162,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
     reachable by links, itself included) and kept (whether that is its own id).
     Vectors that are null, empty or zero or hold null or non-finite components
     link with nothing; others only with vectors of their own length.
-    Repeated ids count as one vector each when links are counted. Rows with a
-    null id are left out, and other columns are ignored.
+    Repeated rows are vectors of their own, linked with each other; different vectors
+    under one id share their links. Rows with a null id are left out, and other columns are ignored.
     """
     rows = finite_vectors(vectors, vec_id, embedding).filter(F.exists("embedding", lambda x: x != 0))
-    everyone = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id")).filter("vec_id is not null")
+    classes = stored(rows.groupBy(_content("embedding").alias("content")).agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count("*").alias("members"))
+                     .select("content", "first.vec_id", "members", "first.embedding"))
     found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, tie long")
-    for length in rows.groupBy(F.size("embedding").alias("size")).count().filter("count > 1").collect():
-        found = found.unionByName(_links(rows.filter(F.size("embedding") == length["size"]), length["count"], cosine))
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    for length in classes.groupBy(F.size("embedding").alias("size")).count().filter("count > 1").collect():
+        same = classes.filter(F.size("embedding") == length["size"]).select("vec_id", "members", "embedding")
+        found = found.unionByName(_links(same, length["count"], cosine))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found, "vec_id", "tie").withColumnRenamed("id", "vec_id")
-    return (everyone.join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    results = (classes.select("content", "vec_id", "members").join(links, "vec_id", "left").join(groups, "vec_id", "left")
+               .select(F.col("content").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links"),
+                       F.coalesce("component", "vec_id").alias("component_id")))
+    everyone = (vectors.filter(F.col(f"`{vec_id}`").isNotNull())
+                .select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), _content(f"`{embedding}`").alias("content")))
+    return (join_facts_to_dimension(everyone, results, "content", "of", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
