@@ -132,21 +132,36 @@ def test_preferences(spark):
     """Made-up chats: two differ in the last turn, two are equal, two share nothing, one has a side only."""
     turns = [(1, s, t, r, x) for s, end in (("chosen", "good"), ("rejected", "bad"))
              for t, r, x in ((0, "system", "S"), (1, "user", None), (2, "assistant", end))]
+    turns += [(1, "chosen", 11, "assistant", "So."), (1, "chosen", 3, "user", "Why?")]
     turns += [(2, s, t, "user", "same") for s in ("chosen", "rejected") for t in (0, 1)]
     turns += [(3, "chosen", 0, "assistant", "a"), (3, "rejected", 0, None, ""), (4, "chosen", 5, "assistant", "x"),
               (None, "chosen", 0, "user", "x"), (5, None, 0, "user", "x"), (5, "chosen", None, "user", "x")]
     rows = spark.createDataFrame([(*t, "z") for t in turns], "pair_id long, side string, turn int, role string, text string, split string")
-    got = preferences.format_preferences(rows).collect()
-    found = sorted((r.pair_id, r.part, r.turn, r.rendered[r.train_start:r.train_end]) for r in got)
-    assert found == [(1, "chosen", 2, "good<|end|>"), (1, "prompt", 0, ""), (1, "prompt", 1, ""), (1, "rejected", 2, "bad<|end|>"),
-                     (2, "prompt", 0, ""), (2, "prompt", 1, ""), (3, "chosen", 0, "a<|end|>"), (3, "rejected", 0, ""),
-                     (4, "chosen", 5, "x<|end|>")]
-    assert {r.rendered for r in got if r.pair_id == 1 and r.turn == 1} == {"<|user|>\n<|end|>\n"}
+    got = {r.pair_id: r for r in preferences.format_preferences(rows).collect()}
+    user, system = "<|user|>\n{}<|end|>\n", "<|system|>\nS<|end|>\n"
+    assistant = "<|assistant|>\n{}<|end|>\n"
+    assert {k: (r.prompt, r.chosen, r.rejected) for k, r in got.items()} == {
+        1: (system + user.format(""), assistant.format("good") + user.format("Why?") + assistant.format("So."), assistant.format("bad")),
+        2: (user.format("same") * 2, "", ""), 3: ("", assistant.format("a"), user.format("")), 4: ("", assistant.format("x"), "")}
+    trained = {(k, side): [r[side][s.start:s.end] for s in r[f"{side}_trained"]] for k, r in got.items() for side in ("chosen", "rejected")}
+    assert {k: v for k, v in trained.items() if v} == {(1, "chosen"): ["good<|end|>", "So.<|end|>"], (1, "rejected"): ["bad<|end|>"],
+                                                      (3, "chosen"): ["a<|end|>"], (4, "chosen"): ["x<|end|>"]}
     plan = preferences.format_preferences(rows)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert preferences.format_preferences(rows.limit(0)).count() == 0 and F.col("x") is not None
 
 
+def test_copies_of_a_vector(spark):
+    """Made-up families of equal vectors: every copy counts, but only different vectors are compared."""
+    rng = np.random.default_rng(2)
+    first, other = rng.normal(size=(2, 8))
+    near = first + 0.01
+    rows = [(i, (first, near, other)[0 if i < 600 else 1 if i < 650 else 2].tolist()) for i in range(660)] + [(700, None), (701, [0.0] * 8)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)).collect()}
+    assert got == {i: (649, 0) if i < 650 else (9, 650) for i in range(660)} | {700: (0, 700), 701: (0, 701)}
+
+
 def test_every_vector_length_counts(spark):
     """Made-up vectors of two lengths: each meets those of its own."""
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0])],
