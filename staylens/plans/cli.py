@@ -8,7 +8,8 @@ Job options come from the job's keyword parameters, for example
 way each report is consumed: small per-city reports as one CSV file with a
 header, map points as CSV in parallel part files, keyword and recommendation
 lists as one tab-separated file, the
-neighbourhood amenity roll-up as text lines (never overwriting), the
+neighbourhood amenity roll-up as text lines (never overwriting), map tiles as
+Parquet with a folder per zoom level, the
 quarantine split as two Parquet tables; the rest as Parquet or, without
 ``--out``, shown on the console.
 """
@@ -105,6 +106,8 @@ def run(argv: list[str] | None = None) -> None:
         write_delimited(df, args.out, sep="\t", single_file=True)
     elif args.job == "neighbourhood_amenities_export":
         write_pairs_text(df, args.out, "neighbourhood", "amenities")
+    elif args.job == "listing_map_tiles":
+        write_table(df, args.out, partition_by=["zoom"])
     else:
         write_table(df, args.out)
         if args.job in SHOWN:

@@ -4,6 +4,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from staylens.operators.market import approx_distinct_profile
+from staylens.operators.tiles import map_tiles
 from staylens.plans import market
 
 CASES = [
@@ -19,6 +20,7 @@ CASES = [
     (market.city_list, market.CITY_LIST_SQL),
     (market.avg_listings_per_host, market.AVG_LISTINGS_PER_HOST_SQL),
     (market.multi_listing_hosts, market.MULTI_LISTING_HOSTS_SQL),
+    (market.listing_map_tiles, market.LISTING_MAP_TILES_SQL),
 ]
 
 
@@ -52,3 +54,18 @@ def test_approx_distinct_is_exact_for_few_values(spark):
     """Made-up texts: an empty string and null count as one value each."""
     df = spark.createDataFrame([("",), ("a",), (None,), ("a",), (" ",)], "s string")
     assert approx_distinct_profile(df).first().distinct_count == 4
+
+
+def test_map_tiles_at_the_edges(spark):
+    """Made-up positions: corners of the map, beyond it, and none."""
+    rows = [(-180.0, 85.05, "$1"), (179.999999, -85.05, "$2"), (180.0, 0.0, "$4"), (0.0, 85.06, "$8"), (None, 0.0, "$16"), (0.0, 0.0, "?")]
+    tiles = map_tiles(spark.createDataFrame(rows, "longitude double, latitude double, price string"), 1).collect()
+    assert sorted(map(tuple, tiles)) == [(0, 0, 0, 3, 1.5), (1, 0, 0, 1, 1.0), (1, 1, 1, 2, 2.0)]
+
+
+def test_map_reads_one_zoom_level_alone(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "tiles")
+    whole = market.listing_map_tiles(spark, sf_dir, path)
+    level = spark.read.parquet(f"{path}/zoom=9")
+    assert level.count() == whole.where("zoom = 9").count() > 0
+    assert "PartitionFilters: [isnotnull(zoom" in whole.where("zoom = 9")._jdf.queryExecution().toString()
