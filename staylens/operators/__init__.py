@@ -1,2 +1,3 @@
 """DataFrame-to-DataFrame operators: ``market``, ``people``, ``availability``,
-``spatial``, ``nearest``, ``keywords``, ``recommend``, ``quality`` and ``skew``."""
+``spatial``, ``nearest``, ``keywords``, ``recommend``, ``quality``,
+``scrapes``, ``duplicates``, ``pricing``, ``tiles``, ``groups`` and ``skew``."""
