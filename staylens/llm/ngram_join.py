@@ -15,6 +15,8 @@ more shingles of it.
 3. The others become candidates when they share enough prefix shingles. Pairs are
    counted over short lists only. A class with many shingles on long lists, as in
    a large family of near copies, is tied to one class of each such list instead.
+   A pair goes on only if the outlines of its sets, short bit fields, allow the
+   similarity. Without that, chance pairs would chain ever more texts into one group.
 4. Candidates that hang together form groups, whose whole sets are compared
    exactly. Once two documents are known to be connected they are not compared
    again, so a family of near copies costs a few passes over it and not all
@@ -57,8 +59,25 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
             yield part, shingle_sets(part["text"].to_pylist(), width)
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """A bit field with the bit of every shingle set, at least twice as long as the set."""
+    size = max(64, 1 << (2 * len(shingles)).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(a: bytes, b: bytes, n_a: int, n_b: int, similarity: Fraction) -> bool:
+    """False if the outlines prove two sets of these sizes less similar: a bit only one has is a shingle the other lacks."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    common = -(-(n_a + n_b) * similarity.numerator // (similarity.numerator + similarity.denominator))
+    return np.bitwise_count(x & ~y).sum() <= n_a - common and np.bitwise_count(y & ~x).sum() <= n_b - common
+
+
 def document_classes(docs: DataFrame, width: int) -> DataFrame:
-    """Rows (id, key, n): the class and the number of distinct shingles of every document.
+    """Rows (id, key, n, outline): the class, number of distinct shingles and outline of every document.
 
     Each task adds ``COUNTER_CHUNKS`` rows without n: the number of a chunk as
     key, and in ``counts`` that chunk of its shingle counts.
@@ -69,12 +88,14 @@ def document_classes(docs: DataFrame, width: int) -> DataFrame:
             counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [part["id"], pa.array(list(map(_key, sets)), pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.nulls(len(sets), pa.binary())], ["id", "key", "n", "counts"])
+                 pa.array(list(map(_outline, sets)), pa.binary()), pa.nulls(len(sets), pa.binary())],
+                ["id", "key", "n", "outline", "counts"])
         if counts.any():
             for i, chunk in enumerate(np.split(counts, COUNTER_CHUNKS)):
                 yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([i]), pa.nulls(1, pa.int64()),
-                                                  pa.array([chunk.tobytes()])], ["id", "key", "n", "counts"])
-    return docs.mapInArrow(describe, "id long, key long, n long, counts binary")
+                                                  pa.nulls(1, pa.binary()), pa.array([chunk.tobytes()])],
+                                                 ["id", "key", "n", "outline", "counts"])
+    return docs.mapInArrow(describe, "id long, key long, n long, outline binary, counts binary")
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -137,7 +158,23 @@ def postings(docs: DataFrame, width: int, similarity: Fraction, frequent: np.nda
     return docs.select("text").mapInArrow(post, "shingle long, key long, n long")
 
 
-def candidates(posted: DataFrame, similarity: Fraction) -> DataFrame:
+def _plausible(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose outlines allow the similarity."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [batch[c].to_pylist() for c in ("outline_a", "outline_b", "n_a", "n_b")]
+            kept = pa.array([bool(may_link(*row, similarity)) for row in zip(*sets)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
+
+    pairs = stored(pairs)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    outlines = stored(classes.join(paired, "key", "left_semi").groupBy("key").agg(
+        F.first("outline").alias("outline"), F.first("n").alias("n")))
+    return (pairs.join(outlines.toDF("a", "outline_a", "n_a"), "a").join(outlines.toDF("b", "outline_b", "n_b"), "b")
+            .mapInArrow(check, "a long, b long"))
+
+
+def candidates(posted: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
     """Links (a, b) between classes, through which every pair that is similar enough hangs together."""
     whole = W.partitionBy("shingle")
     shared = (posted.withColumn("first", F.min("key").over(whole)).withColumn("last", F.max("key").over(whole))
@@ -158,7 +195,7 @@ def candidates(posted: DataFrame, similarity: Fraction) -> DataFrame:
                   .alias("owed")).filter("common >= owed").select("a", "b"))
     tied = lists.filter("long and n_long >= owed")
     heads = tied.groupBy("shingle").agg(F.min("key").alias("b"))
-    return pairs.unionByName(tied.join(heads, "shingle").filter("key > b").select(F.col("key").alias("a"), "b").distinct())
+    return _plausible(pairs, classes, similarity).unionByName(tied.join(heads, "shingle").filter("key > b").select(F.col("key").alias("a"), "b").distinct())
 
 
 def link_sets(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
@@ -225,7 +262,7 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.col("id").isNotNull())
     described = stored(document_classes(rows, width))
     classes = described.filter("n is not null").drop("counts")
-    near = stored(candidates(postings(rows, width, ratio, shingle_counts(described)), ratio))
+    near = stored(candidates(postings(rows, width, ratio, shingle_counts(described)), classes, ratio))
     groups = components(near)
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
     cells = _cells(groups.withColumnRenamed("id", "key"))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -83,6 +84,30 @@ def test_ngram_components_in_blocks(docs, monkeypatch):
     assert sorted(ngram_join.ngram_components(docs).collect()) == want
 
 
+def test_outlines_rule_out_only_pairs_that_cannot_link():
+    rng, ratio = np.random.default_rng(3), Fraction("0.8")
+    for n in (1, 9, 40, 400, 5000):
+        pool = rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64)
+        base = pool[:n]
+        own = n // 9  # the largest number each may have for itself at a similarity of 0.8
+        near = np.r_[base[own:], pool[n:n + own]]
+        part = base[:-(-n * 4 // 5)]
+        sets = [ngram_join._outline(s) for s in (base, near, part, pool[n:2 * n])]
+        assert ngram_join.may_link(sets[0], sets[1], n, n, ratio)
+        assert ngram_join.may_link(sets[0], sets[2], n, len(part), ratio)
+        assert n < 9 or not ngram_join.may_link(sets[0], sets[3], n, n, ratio)
+
+
+def test_texts_that_share_one_sentence_stay_out_of_the_groups(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(20)]
+    # Each text begins the way the last one ends; all are made up for the test.
+    chained = [(i, f"{texts[i]} {texts[(i + 1) % 20]}") for i in range(20)]
+    rows = spark.createDataFrame(chained, "id long, text string")
+    classes = ngram_join.document_classes(rows, 5)
+    posted = ngram_join.postings(rows, 5, Fraction("0.8"), ngram_join.shingle_counts(classes))
+    assert ngram_join.candidates(posted, classes.filter("n is not null"), Fraction("0.8")).count() == 0
+
+
 def test_shingles_match_strings():
     texts = [r[1] for r in made_up(5, 40)]
     joined = np.concatenate(shingle_sets(texts))
