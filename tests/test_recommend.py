@@ -1,8 +1,12 @@
 """Alternative listings against brute-force SQL, plus boundary cases for
 price, radius and amenities on hand-made listings."""
 
+import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +115,35 @@ def test_wider_radius_never_removes_candidates(spark):
     near = {r.id for r in rec.listings_within_radius(listings, 1, 0.5).collect()}
     far = {r.id for r in rec.listings_within_radius(listings, 1, 5.0).collect()}
     assert near <= far and 1 in near and 8 not in far
+
+
+def test_a_crowded_place_is_compared_in_blocks(spark, monkeypatch):
+    """Made-up listings that fill several blocks and have more amenities than one matrix has columns."""
+    monkeypatch.setattr(rec, "BLOCK", 100)
+    rng = np.random.default_rng(3)
+    rows = [(int(i), "x", "Entire home", f"${rng.integers(50, 150)}.00", 52 + rng.normal() * 0.02, 4.9 + rng.normal() * 0.03,
+             "{" + ",".join(f"a{v}" for v in {*rng.integers(0, 12, 6), *rng.integers(0, 3000, 15)}) + "}") for i in rng.permutation(400)]
+    listings = spark.createDataFrame(rows, LISTING_COLS)
+    calendar = spark.createDataFrame([(i, dt.date(2024, 1, 5), "t") for i in range(0, 400, 2)], "listing_id long, date date, available string")
+    got = {(r.anchor_id, r.rank): (r.id, r.common_amenities) for r in
+           rec.alternatives_for_all(listings, calendar, "2024-01-05", 20, 3.0, 5).collect()}
+
+    lat, lon = np.array([r[4:6] for r in rows]).T
+    sets, price = [set(r[6][1:-1].split(",")) for r in rows], [int(r[3][1:-3]) for r in rows]
+    expected = {}
+    for i, row in enumerate(rows):
+        near = np.flatnonzero(rec._haversine(lat[i], lon[i], lat, lon) <= 3.0)
+        found = sorted((-len(sets[i] & sets[j]), rows[j][0]) for j in near
+                       if j != i and rows[j][0] % 2 == 0 and price[j] * 100 <= price[i] * 120)
+        expected |= {(row[0], rank): (other, -n) for rank, (n, other) in enumerate(found[:5], 1)}
+    assert got == expected
+
+
+def test_only_the_best_leave_a_block():
+    """However many candidates an anchor meets, no more than ``k`` of them are passed on."""
+    n = 1000
+    block = pa.table({"id": np.arange(n), "price": np.ones(n), "latitude": np.full(n, 52.0), "longitude": np.full(n, 4.9),
+                      "cents": np.ones(n, int), "most_cents": np.ones(n, int), "amenities": pa.array([["TV"]] * n)})
+    best = rec._best_of_block(3.0, 10)(block, block)
+    assert best.num_rows == 10 * n
+    assert set(best.filter(pc.equal(best["anchor_id"], 500))["id"].to_pylist()) == set(range(10))
