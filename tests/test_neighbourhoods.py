@@ -170,3 +170,14 @@ def test_nearest_label_compares_as_much_in_dense_areas(spark):
 
     few = met(400)
     assert met(1600) < 1.5 * few and few < 150
+
+
+def test_smallest_distances_are_found_without_sorting_pairs(spark, capsys):
+    from staylens.operators.nearest import nearest_label
+
+    listings = spark.createDataFrame([(i, 52.0, 4.9 + i / 1000) for i in range(5)], "id long, latitude double, longitude double")
+    found = nearest_label(listings, listings.selectExpr("id", "'x' AS neighbourhood"))
+    # Both neighbours of a listing are about equally far; the plan keeps one number per listing.
+    assert {r.id: abs(r.nearest_id - r.id) for r in found.collect()} == dict.fromkeys(range(5), 1)
+    found.explain()
+    assert any("HashAggregate" in line and "partial_min(d" in line for line in capsys.readouterr().out.splitlines())
